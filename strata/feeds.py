@@ -7,6 +7,8 @@ files, so batch reports over record tables and file loads agree row for row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +34,16 @@ PRODUCTS_DDL = (
 RESCUE = "_rescued_data"
 
 
+def field_names(ddl: str) -> list[str]:
+    """Field names of a ``name: type, ...`` list, in order (no session needed)."""
+    return re.findall(r"(?:^|,)\s*([A-Za-z_][A-Za-z0-9_]*)\s*:", ddl)
+
+
+ORDER_COLUMNS = field_names(ORDERS_DDL)
+CUSTOMER_COLUMNS = field_names(CUSTOMERS_DDL)
+PRODUCT_COLUMNS = field_names(PRODUCTS_DDL)
+
+
 def orders_schema() -> T.StructType:
     return parse_schema(ORDERS_DDL)
 
@@ -72,7 +84,7 @@ def typed_products(product_records: DataFrame, keep: tuple[str, ...] = ("file_id
 
 
 def order_columns() -> list[str]:
-    return [f.name for f in orders_schema().fields]
+    return list(ORDER_COLUMNS)
 
 
 def with_file_name(typed: DataFrame, landed_files: DataFrame) -> DataFrame:

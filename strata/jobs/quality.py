@@ -16,7 +16,7 @@ from strata.operators.transform import load_transformation
 from strata.operators.transform import select_drop_columns as keep_columns
 from strata.tables import SourceTables
 
-ORDER_COLS = feeds.order_columns()
+ORDER_COLS = feeds.ORDER_COLUMNS
 
 
 def _tables(spark: SparkSession, folder: str) -> SourceTables:

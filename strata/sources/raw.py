@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from strata.functions.parse import csv_cells, json_object
 from strata.functions.rescue import CORRUPT, EXTRA
 
-NO_EXTRA = F.lit(None).cast("map<string,string>")
 
 
 def json_fields(line: Column, schema: T.StructType) -> list[Column]:
