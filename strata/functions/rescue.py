@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.typing import misfit, typed
+from strata.functions.once import select_once
+from strata.functions.typing import typed
 
 EXTRA = "_extra"
 CORRUPT = "_corrupt"
@@ -27,25 +28,8 @@ def sorted_json(entries: Column) -> Column:
     return F.when(F.size(entries) > 0, F.to_json(ordered))
 
 
-def rescued(schema: T.StructType, extra: Column, corrupt: Column) -> Column:
-    """The rescue column for raw text columns named like the fields of ``schema``."""
-    misfits = F.map_filter(
-        F.create_map(
-            *[
-                part
-                for field in schema.fields
-                for part in (
-                    F.lit(field.name),
-                    F.when(misfit(F.col(field.name), field.dataType), F.col(field.name)),
-                )
-            ]
-        ),
-        lambda k, v: v.isNotNull(),
-    )
-    parts = F.map_concat(misfits, F.coalesce(extra, F.create_map().cast("map<string,string>")))
-    return F.when(corrupt.isNotNull(), F.to_json(F.create_map(F.lit(CORRUPT_KEY), corrupt))).otherwise(
-        sorted_json(parts)
-    )
+def _raw(name: str) -> str:
+    return f"__raw_{name}"
 
 
 def apply_schema(
@@ -57,9 +41,27 @@ def apply_schema(
     """Type a raw feed (declared text columns, ``_extra``, ``_corrupt``) by ``schema``.
 
     Returns the typed declared columns, then the rescue column (if named), then ``keep``.
+    Typing, the misfit map and its JSON are computed in successive projections, so each value is
+    parsed once per row however often later steps refer to it.
     """
-    cols = [typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields]
-    if rescue_column:
-        cols.append(rescued(schema, F.col(EXTRA), F.col(CORRUPT)).alias(rescue_column))
-    cols.extend(F.col(c) for c in (keep or []))
-    return raw.select(*cols)
+    keep = list(keep or [])
+    names = [f.name for f in schema.fields]
+    checked = [f for f in schema.fields if not isinstance(f.dataType, T.StringType)]
+    staged = select_once(
+        raw,
+        *[typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields],
+        *[F.col(f.name).alias(_raw(f.name)) for f in checked],
+        F.col(EXTRA), F.col(CORRUPT), *[F.col(c) for c in keep])
+    if not rescue_column:
+        return staged.select(*names, *keep)
+    misfits = F.map_filter(
+        F.create_map(*[part for f in checked for part in (
+            F.lit(f.name),
+            F.when(F.col(_raw(f.name)).isNotNull() & F.col(f.name).isNull(), F.col(_raw(f.name))))]),
+        lambda k, v: v.isNotNull()) if checked else F.create_map().cast("map<string,string>")
+    parts = staged.select(
+        *names, F.col(CORRUPT), *[F.col(c) for c in keep],
+        F.map_concat(misfits, F.coalesce(F.col(EXTRA), F.create_map().cast("map<string,string>"))).alias("__parts"))
+    rescue = F.when(F.col(CORRUPT).isNotNull(), F.to_json(F.create_map(F.lit(CORRUPT_KEY), F.col(CORRUPT)))) \
+        .otherwise(sorted_json(F.col("__parts")))
+    return select_once(parts, *[F.col(n) for n in names], rescue.alias(rescue_column), *[F.col(c) for c in keep])

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from strata.functions.rescue import apply_schema
 from strata.sinks.lakehouse import Lakehouse
 from strata.sources.landing import _text_reader
-from strata.sources.raw import json_fields
+from strata.sources.raw import json_raw
 from strata.streaming import flows
 
 
@@ -49,7 +49,8 @@ def load_inferred(spark: SparkSession, lake: Lakehouse, folder: str, database: s
         schema = infer_schema(spark, folder, sampling_ratio)
         spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("overwrite").text(schema_path)
     lines = _text_reader(spark, True, False, None).load(folder)
-    raw = lines.select(*json_fields(F.col("value"), schema), F.col("_metadata.file_name").alias("file_name"))
+    raw = json_raw(lines.select("value", F.col("_metadata.file_name").alias("file_name")), "value", schema,
+                   ["file_name"])
     typed = apply_schema(raw, schema, rescue_column, keep=["file_name"])
     lake.create_table(database, table, typed.schema)
     flows.run_append(typed, lake, database, table)

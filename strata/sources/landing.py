@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.rescue import apply_schema
-from strata.sources.raw import csv_line_fields, json_fields
+from strata.sources.raw import csv_raw, json_raw
 
 FILE = "_file"
 
@@ -50,7 +50,7 @@ def read_json_lines(spark: SparkSession, folder: str, schema: T.StructType,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Typed rows of every line of the JSON-lines files under ``folder``."""
     lines = _text_reader(spark, stream, False, max_files_per_trigger).load(folder)
-    raw = lines.select(*json_fields(F.col("value"), schema), file_struct().alias(FILE))
+    raw = json_raw(lines.select("value", file_struct().alias(FILE)), "value", schema, [FILE])
     return apply_schema(raw, schema, rescue_column, keep=[FILE])
 
 
@@ -64,10 +64,7 @@ def read_headed_csv(spark: SparkSession, folder: str, schema: T.StructType,
         F.split(F.col("value"), r"\r?\n", 2)[0].alias("header"),
         file_struct().alias(FILE),
     ).where((F.col("line_no") > 0) & (F.col("line") != ""))
-    raw = lines.select(
-        *csv_line_fields(F.col("line"), F.col("header"), schema, F.col(FILE)["file_path"]),
-        F.col(FILE),
-    )
+    raw = csv_raw(lines.withColumn("__path", F.col(FILE)["file_path"]), "line", "header", schema, "__path", [FILE])
     return apply_schema(raw, schema, rescue_column, keep=[FILE])
 
 

@@ -13,20 +13,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.once import select_once
 from strata.functions.parse import csv_cells, json_object
 from strata.functions.rescue import CORRUPT, EXTRA
 
 
 
-def json_fields(line: Column, schema: T.StructType) -> list[Column]:
-    """Raw feed columns of one JSON line: declared members, other members, unparseable line."""
-    members = json_object(line)
+def json_raw(lines: DataFrame, line_col: str, schema: T.StructType, keep: list[str]) -> DataFrame:
+    """Raw feed of JSON lines: declared members, other members, and the line when unparseable.
+
+    The line is parsed once into a map; every field is then a lookup in that map.
+    """
+    parsed = select_once(lines, F.col(line_col).alias("__line"), json_object(F.col(line_col)).alias("__members"),
+                         *[F.col(c) for c in keep])
+    members = F.col("__members")
     declared = F.array(*[F.lit(f.name) for f in schema.fields])
-    cols = [members[f.name].alias(f.name) for f in schema.fields]
-    extra = F.map_filter(members, lambda k, v: ~F.array_contains(declared, k))
-    cols.append(extra.alias(EXTRA))
-    cols.append(F.when(members.isNull(), line).alias(CORRUPT))
-    return cols
+    return parsed.select(
+        *[members[f.name].alias(f.name) for f in schema.fields],
+        F.map_filter(members, lambda k, v: ~F.array_contains(declared, k)).alias(EXTRA),
+        F.when(members.isNull(), F.col("__line")).alias(CORRUPT),
+        *[F.col(c) for c in keep])
 
 
 def json_records(records: DataFrame, schema: T.StructType, extra_col: str, line_col: str,
@@ -68,26 +74,31 @@ def csv_records(records: DataFrame, schema: T.StructType, extra_col: str,
     return records.select(*cols, *[F.col(c) for c in keep])
 
 
-def csv_line_fields(line: Column, header: Column, schema: T.StructType, source: Column) -> list[Column]:
-    """Raw feed columns of one CSV data line, bound to its file's header by column name.
+def csv_raw(lines: DataFrame, line_col: str, header_col: str, schema: T.StructType, source_col: str,
+            keep: list[str]) -> DataFrame:
+    """Raw feed of CSV data lines, each bound to its file's header by column name.
 
-    A declared field missing from the header fails the load with an error naming ``source``.
-    Cells at positions no declared field binds are surplus, keyed ``_c<position>``.
+    A declared field missing from the header fails the load with an error naming the file.
+    Cells at positions no declared field binds are surplus, keyed ``_c<position>``.  The line and
+    the header are split once per row; fields are then index lookups.
     """
-    cells = csv_cells(line)
-    names = csv_cells(header)
-    cols, bound = [], []
+    split = select_once(lines, csv_cells(F.col(line_col)).alias("__cells"),
+                        csv_cells(F.col(header_col)).alias("__names"),
+                        F.col(source_col).alias("__source"), *[F.col(c) for c in keep])
+    positions = []
     for f in schema.fields:
-        pos = F.array_position(names, f.name).cast("int")
-        checked = F.when(pos > 0, pos).otherwise(
-            F.raise_error(F.concat(F.lit(f"header has no column {f.name}: "), source))
-        )
-        bound.append(checked - 1)
-        cols.append(empty_as_null(F.try_element_at(cells, checked)).alias(f.name))
-    taken = F.array(*bound)
+        pos = F.array_position(F.col("__names"), f.name).cast("int")
+        positions.append(F.when(pos > 0, pos).otherwise(
+            F.raise_error(F.concat(F.lit(f"header has no column {f.name}: "), F.col("__source")))
+        ).alias(f"__pos_{f.name}"))
+    bound = split.select("__cells", *positions, *[F.col(c) for c in keep])
+    cells = F.col("__cells")
+    taken = F.array(*[F.col(f"__pos_{f.name}") - 1 for f in schema.fields])
     indexed = F.transform(cells, lambda c, i: F.struct(i.alias("i"), c.alias("c")))
     rest = F.filter(indexed, lambda e: ~F.array_contains(taken, e["i"]))
     keyed = F.transform(rest, lambda e: F.struct(F.concat(F.lit("_c"), e["i"].cast("string")), e["c"]))
-    cols.append(F.when(F.size(rest) > 0, F.map_from_entries(keyed)).alias(EXTRA))
-    cols.append(F.lit(None).cast("string").alias(CORRUPT))
-    return cols
+    return bound.select(
+        *[empty_as_null(F.try_element_at(cells, F.col(f"__pos_{f.name}"))).alias(f.name) for f in schema.fields],
+        F.when(F.size(rest) > 0, F.map_from_entries(keyed)).alias(EXTRA),
+        F.lit(None).cast("string").alias(CORRUPT),
+        *[F.col(c) for c in keep])
