@@ -22,6 +22,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.once import select_once
+
 WARN = "expect"
 DROP = "expect_or_drop"
 FAIL = "expect_or_fail"
@@ -131,12 +133,17 @@ def load_rule_set(rule_table: DataFrame, name: str | None) -> RuleSet:
 def expect_fail(df: DataFrame, rules: RuleSet) -> DataFrame:
     """Abort evaluation when a fail rule is not TRUE on some row; the error names the rule.
 
-    The assertion sits in a filter that runs before any other rule, so a row that breaks both a
-    fail rule and a drop rule still aborts the load.
+    The assertions are computed for every row inside an evaluate-once step, below any filter, so
+    a later drop rule can neither run first nor hide a violation.
     """
-    for r in rules.of(FAIL):
-        df = df.where(F.assert_true(r.holds(), F.lit(f"expect_or_fail rule {r.name} violated")).isNull())
-    return df
+    fails = rules.of(FAIL)
+    if not fails:
+        return df
+    checks = [F.assert_true(r.holds(), F.lit(f"expect_or_fail rule {r.name} violated")).alias(f"__fail_{i}")
+              for i, r in enumerate(fails)]
+    checked = select_once(df, *[F.col(f"`{c}`") for c in df.columns], *checks)
+    names = [f"__fail_{i}" for i in range(len(fails))]
+    return checked.where(reduce(lambda a, b: a & b, [F.col(n).isNull() for n in names])).drop(*names)
 
 
 def expect_or_drop(df: DataFrame, rules: RuleSet) -> DataFrame:
