@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV cell after its comma (the line gets a leading comma, so no match is ever empty):
-# a quoted cell with doubled quotes inside, or plain text.
-CSV_CELL = r',("(?:[^"]|"")*"|[^,"]*)'
+# One CSV cell after its comma (the line gets a leading comma, so no match is ever empty): a quoted
+# cell with doubled quotes inside, or plain text.  Possessive runs keep the matcher iterative, so
+# cells of any length do not deepen the regex engine's stack.
+CSV_CELL = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
 
 def json_object(text: Column) -> Column:

@@ -78,7 +78,7 @@ def build_specs(flows: DataFrame, rule_sets: DataFrame, transforms: DataFrame, e
         F.col(f"f.bronze_database_{env}").alias("target_database"),
         F.col("f.bronze_table").alias("target_table"), F.col("f.bronze_comment").alias("table_comment"),
         F.col("f.bronze_cluster_by").alias("cluster_by"), F.col("f.bronze_rule_set").alias("rule_set"),
-        F.col("r.rules"), F.coalesce(F.size("r.rules"), F.lit(0)).cast("int").alias("rule_count"),
+        F.col("r.rules"), F.when(F.col("r.rules").isNull(), F.lit(0)).otherwise(F.size("r.rules")).cast("int").alias("rule_count"),
         F.when(F.col("f.quarantine_table") != "", F.col("f.quarantine_table")).alias("quarantine_table"),
         F.col("f.quarantine_cluster_by"),
         F.lit(None).cast("array<string>").alias("select_exp"),
@@ -94,7 +94,7 @@ def build_specs(flows: DataFrame, rule_sets: DataFrame, transforms: DataFrame, e
         F.col(f"f.silver_database_{env}").alias("target_database"), F.col("f.silver_table").alias("target_table"),
         F.col("f.silver_transform").alias("transform"), F.col("f.silver_cluster_by").alias("cluster_by"),
         F.col("f.silver_rule_set").alias("rule_set"), F.col("r.rules"),
-        F.coalesce(F.size("r.rules"), F.lit(0)).cast("int").alias("rule_count"),
+        F.when(F.col("r.rules").isNull(), F.lit(0)).otherwise(F.size("r.rules")).cast("int").alias("rule_count"),
         F.coalesce("t.select_exp", F.array().cast("array<string>")).alias("select_exp"),
         F.coalesce("t.where_clause", F.array().cast("array<string>")).alias("where_clause"),
         "f.cdc_keys", "f.cdc_sequence_by", "f.cdc_scd_type", "f.cdc_apply_as_deletes", "f.cdc_except_columns",

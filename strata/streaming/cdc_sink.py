@@ -55,7 +55,13 @@ class CdcTable:
         overwrite = {"partitionOverwriteMode": "dynamic"}
         keyed = batch.withColumn(BUCKET, self._bucket()).withColumn(BATCH, F.lit(batch_id).cast("long"))
         keyed.write.mode("overwrite").options(**overwrite).partitionBy(BATCH, BUCKET).parquet(self.log_path)
-        touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
+        # Touched buckets from the batch's own log partition: a pruned read of one column, so the
+        # micro-batch source is never scanned twice.
+        try:
+            touched = [r[0] for r in spark.read.parquet(self.log_path).where(F.col(BATCH) == batch_id)
+                       .select(BUCKET).distinct().collect()]
+        except AnalysisException:
+            return  # nothing has been logged yet: the batch was empty
         if not touched:
             return
         log = spark.read.parquet(self.log_path).where(

@@ -60,3 +60,13 @@ def test_json_stream_reads_each_line_once(spark, scratch):
     rows = lake.read("raw", "orders").collect()
     assert sorted(r["order_id"] for r in rows) == ["O1", "O1", "O2"]
     assert lake.comment("raw", "orders") == "orders as landed"
+
+
+def test_long_quoted_cells_split(spark):
+    from pyspark.sql import functions as F
+    from strata.functions.parse import csv_cells
+    long_name = "Ünïcode, name " * 2000 + 'with "quotes"'
+    quoted = '"' + long_name.replace('"', '""') + '"'
+    df = spark.createDataFrame([(f"P1,{quoted},,x",)], "line string")
+    cells = df.select(csv_cells(F.col("line")).alias("c")).first().c
+    assert cells == ["P1", long_name, "", "x"]
