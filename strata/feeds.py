@@ -65,14 +65,14 @@ def typed_orders(order_records: DataFrame, schema: T.StructType | None = None,
     """Typed orders with ``_rescued_data`` from ``order_records`` (one row per record)."""
     schema = schema or orders_schema()
     raw = json_records(order_records, schema, "extra_fields", "raw_line", list(keep))
-    return apply_schema(raw, schema, RESCUE, keep=list(keep))
+    return apply_schema(raw, schema, RESCUE, keep=list(keep), once=False)
 
 
 def typed_csv_feed(records: DataFrame, schema: T.StructType,
                    keep: tuple[str, ...] = ("file_id",)) -> DataFrame:
     """Typed rows with ``_rescued_data`` from a CSV record table (customers or products)."""
     raw = csv_records(records, schema, "extra_cells", list(keep))
-    return apply_schema(raw, schema, RESCUE, keep=list(keep))
+    return apply_schema(raw, schema, RESCUE, keep=list(keep), once=False)
 
 
 def typed_customers(customer_records: DataFrame, keep: tuple[str, ...] = ("file_id",)) -> DataFrame:

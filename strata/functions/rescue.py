@@ -37,17 +37,20 @@ def apply_schema(
     schema: T.StructType,
     rescue_column: str | None = "_rescued_data",
     keep: list[str] | None = None,
+    once: bool = True,
 ) -> DataFrame:
     """Type a raw feed (declared text columns, ``_extra``, ``_corrupt``) by ``schema``.
 
     Returns the typed declared columns, then the rescue column (if named), then ``keep``.
-    Typing, the misfit map and its JSON are computed in successive projections, so each value is
-    parsed once per row however often later steps refer to it.
+    With ``once`` (for parsed landing lines), typing and the rescue JSON are evaluated once per
+    row however often later filters refer to them; without it (plain record columns) Catalyst
+    stays free to prune unused columns down to the scan.
     """
+    project = select_once if once else (lambda df, *cols: df.select(*cols))
     keep = list(keep or [])
     names = [f.name for f in schema.fields]
     checked = [f for f in schema.fields if not isinstance(f.dataType, T.StringType)]
-    staged = select_once(
+    staged = project(
         raw,
         *[typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields],
         *[F.col(f.name).alias(_raw(f.name)) for f in checked],
@@ -64,4 +67,4 @@ def apply_schema(
         F.map_concat(misfits, F.coalesce(F.col(EXTRA), F.create_map().cast("map<string,string>"))).alias("__parts"))
     rescue = F.when(F.col(CORRUPT).isNotNull(), F.to_json(F.create_map(F.lit(CORRUPT_KEY), F.col(CORRUPT)))) \
         .otherwise(sorted_json(F.col("__parts")))
-    return select_once(parts, *[F.col(n) for n in names], rescue.alias(rescue_column), *[F.col(c) for c in keep])
+    return project(parts, *[F.col(n) for n in names], rescue.alias(rescue_column), *[F.col(c) for c in keep])
