@@ -12,9 +12,13 @@ Rules, per key (keys compare exactly):
 4. A kept non-delete is a version: ``valid_from`` is its sequence, ``valid_to`` the next kept
    event's sequence (half-open), NULL while current.
 
-The plan shuffles once: rows are hash-partitioned by key, and the dedupe window (key, sequence)
-and the lag/lead windows (key) all reuse that partitioning and one sort.  The result does not
-depend on input order or duplication, so any batching of the change feed converges to it.
+No key is ever handled by one task alone.  Dedupe is a partial-aggregating ``max`` per
+(key, sequence).  Each key's survivors are then cut into contiguous sequence chunks (one day for
+timestamp sequences, ``chunk_width`` units otherwise): ``lag`` and ``lead`` run inside
+(key, chunk) windows, and the events that cross a chunk boundary -- the previous chunk's last
+survivor and the next chunk's first kept event -- come from small per-(key, chunk) tables.  A key
+holding a third of all changes is therefore spread over as many tasks as it has chunks.  The
+result does not depend on input order or duplication, so any batching converges to it.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 IS_DELETE = "_is_delete"
 SEQ = "_seq"
@@ -40,6 +45,19 @@ class CdcSpec:
     apply_as_deletes: str | None = None
     except_columns: tuple[str, ...] = field(default_factory=tuple)
     scd_type: str = "2"
+    chunk_width: int | None = None
+
+    def chunk_of(self, seq: Column, data_type: T.DataType) -> Column:
+        """Contiguous sequence chunk: days for timestamps and dates, ``chunk_width`` for numbers."""
+        if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+            width = self.chunk_width or 86_400_000_000
+            micros = F.unix_micros(seq.cast("timestamp"))
+            return F.floor(micros / F.lit(width))
+        if isinstance(data_type, T.DateType):
+            return F.floor(F.datediff(seq, F.lit("1970-01-01").cast("date")) / F.lit(self.chunk_width or 1))
+        if self.chunk_width and isinstance(data_type, T.NumericType):
+            return F.floor(seq / F.lit(self.chunk_width))
+        return F.lit(0)
 
     def payload_of(self, df: DataFrame) -> list[str]:
         """Payload columns: every column but the keys, the sequence and the except list."""
@@ -65,20 +83,42 @@ def kept_events(df: DataFrame, spec: CdcSpec, payload: list[str] | None = None)
                  & F.col(spec.sequence_by).isNotNull())
         .select(*[F.col(k) for k in keys],
                 F.col(spec.sequence_by).alias(SEQ),
-                _delete_flag(spec).alias(IS_DELETE),
-                F.struct(*[F.col(c) for c in payload]).alias(PAYLOAD))
-        .repartition(*keys)
+                F.struct(_delete_flag(spec).alias(IS_DELETE),
+                         F.struct(*[F.col(c) for c in payload]).alias(PAYLOAD)).alias("_event"))
     )
-    tie = Window.partitionBy(*keys, SEQ).orderBy(F.col(IS_DELETE).desc(), F.col(PAYLOAD).desc())
-    by_seq = Window.partitionBy(*keys).orderBy(SEQ)
-    survivors = events.withColumn("_rank", F.row_number().over(tie)).where("_rank = 1").drop("_rank")
-    prev_delete = F.lag(IS_DELETE).over(by_seq)
-    prev_payload = F.lag(PAYLOAD).over(by_seq)
-    has_prev = F.lag(SEQ).over(by_seq).isNotNull()
+    # One survivor per (key, sequence): a delete wins, then the greatest payload (NULL lowest).
+    survivors = (events.groupBy(*keys, SEQ).agg(F.max("_event").alias("_event"))
+                 .select(*keys, SEQ, F.col("_event")[IS_DELETE].alias(IS_DELETE),
+                         F.col("_event")[PAYLOAD].alias(PAYLOAD)))
+    survivors = survivors.withColumn("_chunk", spec.chunk_of(F.col(SEQ), df.schema[spec.sequence_by].dataType))
+    part = [*keys, "_chunk"]
+    in_chunk = Window.partitionBy(*part).orderBy(SEQ)
+    by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
+
+    # The previous survivor: inside the chunk, else the last survivor of the previous chunk.
+    last = survivors.groupBy(*part).agg(
+        F.max_by(F.struct(SEQ, IS_DELETE, PAYLOAD), F.col(SEQ)).alias("_last"))
+    carry = last.select(*part, F.lag("_last").over(by_chunk).alias("_carry"))
+    linked = (survivors
+              .withColumn("_p_seq", F.lag(SEQ).over(in_chunk))
+              .withColumn("_p_del", F.lag(IS_DELETE).over(in_chunk))
+              .withColumn("_p_payload", F.lag(PAYLOAD).over(in_chunk))
+              .join(carry, part, "left"))
+    first_in_chunk = F.col("_p_seq").isNull()
+    has_prev = ~first_in_chunk | F.col("_carry").isNotNull()
+    prev_delete = F.when(first_in_chunk, F.col("_carry")[IS_DELETE]).otherwise(F.col("_p_del"))
+    prev_payload = F.when(first_in_chunk, F.col("_carry")[PAYLOAD]).otherwise(F.col("_p_payload"))
     keep = F.when(F.col(IS_DELETE), has_prev & ~prev_delete).otherwise(
         ~has_prev | prev_delete | ~F.col(PAYLOAD).eqNullSafe(prev_payload))
-    kept = survivors.withColumn("_keep", keep).where("_keep").drop("_keep")
-    return kept.withColumn("_next", F.lead(SEQ).over(by_seq))
+    kept = linked.where(keep).select(*part, SEQ, IS_DELETE, PAYLOAD)
+
+    # The next kept event: inside the chunk, else the first kept event of a later chunk.
+    firsts = kept.groupBy(*part).agg(F.min(SEQ).alias("_first"))
+    later = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
+    following = firsts.select(*part, F.min("_first").over(later).alias("_later"))
+    return (kept.withColumn("_next_in", F.lead(SEQ).over(in_chunk))
+            .join(following, part, "left")
+            .select(*keys, SEQ, IS_DELETE, PAYLOAD, F.coalesce("_next_in", "_later").alias("_next")))
 
 
 def scd2_history(df: DataFrame, spec: CdcSpec, payload: list[str] | None = None) -> DataFrame:

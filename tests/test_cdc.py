@@ -44,9 +44,9 @@ def brute_force_history(rows):
     return sorted(out, key=str)
 
 
-def history(spark, rows):
+def history(spark, rows, spec=SPEC):
     df = spark.createDataFrame(rows, SCHEMA)
-    got = cdc.scd2_history(df, SPEC, ["v"]).collect()
+    got = cdc.scd2_history(df, spec, ["v"]).collect()
     return sorted(((r.id, r.v, r.valid_from, r.valid_to) for r in got), key=str)
 
 
@@ -61,6 +61,10 @@ GOLDEN = sorted([("a", "x", 1, 5), ("a", "y", 5, None), ("b", "x", 1, 2), ("b",
 
 def test_golden_history_and_current_state(spark):
     assert history(spark, BATCH1 + BATCH2) == GOLDEN
+    for width in (1, 2):
+        chunked = cdc.CdcSpec(SPEC.keys, SPEC.sequence_by, SPEC.apply_as_deletes, SPEC.except_columns,
+                              chunk_width=width)
+        assert history(spark, BATCH1 + BATCH2, chunked) == GOLDEN
     current = cdc.scd1_current(spark.createDataFrame(BATCH1 + BATCH2, SCHEMA), SPEC, ["v"]).collect()
     assert sorted((r.id, r.v) for r in current) == [("a", "y"), ("c", "x"), ("e", "x")]
 
@@ -75,7 +79,13 @@ def test_history_matches_brute_force_on_random_feeds(spark):
         v = rng.choice(["p", "q", None])
         rows.append((key, seq, v, state))
     rows += rows[:50]  # repeated rows
-    assert history(spark, rows) == brute_force_history(rows)
+    expected = brute_force_history(rows)
+    assert history(spark, rows) == expected
+    # Small chunks cut every key's events into many pieces; the result must not change.
+    for width in (1, 3, 7):
+        chunked = cdc.CdcSpec(SPEC.keys, SPEC.sequence_by, SPEC.apply_as_deletes, SPEC.except_columns,
+                              chunk_width=width)
+        assert history(spark, rows, chunked) == expected
 
 
 def test_intervals_never_overlap_and_open_rows_equal_current(spark):
