@@ -59,10 +59,15 @@ def read_headed_csv(spark: SparkSession, folder: str, schema: T.StructType,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Typed rows of every data line of the headed CSV files under ``folder``."""
     files = _text_reader(spark, stream, True, max_files_per_trigger).load(folder)
-    lines = files.select(
-        F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("line_no", "line"),
+    # The header is taken once per file, before the explode; an expression over the file text
+    # placed beside the generator would be evaluated again for every line.
+    split = files.select(
+        F.split(F.col("value"), r"\r?\n").alias("__lines"),
         F.split(F.col("value"), r"\r?\n", 2)[0].alias("header"),
         file_struct().alias(FILE),
+    )
+    lines = split.select(
+        F.posexplode(F.col("__lines")).alias("line_no", "line"), F.col("header"), F.col(FILE),
     ).where((F.col("line_no") > 0) & (F.col("line") != ""))
     raw = csv_raw(lines.withColumn("__path", F.col(FILE)["file_path"]), "line", "header", schema, "__path", [FILE])
     return apply_schema(raw, schema, rescue_column, keep=[FILE])
