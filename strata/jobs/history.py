@@ -90,3 +90,26 @@ def orders_as_of_customer(spark: SparkSession, folder: str) -> DataFrame:
                         "customer_id", "updated_at")
     return joined.select(*[F.col(f"e.{c}") for c in feeds.order_columns()],
                          F.col("v.email"), F.col("v.country"), F.col("v.valid_from"))
+
+
+def customer_version_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: versions, whether one is current, and how long closed versions stayed current.
+
+    Lifetimes are in seconds from a version's ``valid_from`` to its ``valid_to``; the open version
+    has no lifetime yet.  One partial aggregation per customer over the version history.
+    """
+    versions = scd2_history(spark, folder)
+    seconds = (F.unix_micros(F.col("valid_to").cast("timestamp"))
+               - F.unix_micros(F.col("valid_from").cast("timestamp"))) / F.lit(1_000_000)
+    agg = versions.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count_if(F.col("valid_to").isNull()).alias("open_versions"),
+        F.min("valid_from").alias("first_valid_from"),
+        F.max("valid_from").alias("last_valid_from"),
+        F.avg(seconds).alias("mean_closed_seconds"),
+        F.max(seconds).alias("longest_closed_seconds"),
+        F.min(seconds).alias("shortest_closed_seconds"))
+    return agg.select("customer_id", F.col("versions").cast("bigint"),
+                      (F.col("open_versions") > 0).alias("current"),
+                      "first_valid_from", "last_valid_from",
+                      "mean_closed_seconds", "longest_closed_seconds", "shortest_closed_seconds")

@@ -174,19 +174,21 @@ def observe_rules(df: DataFrame, rules: RuleSet, name: str) -> DataFrame:
     return df.observe(name, *metrics)
 
 
-def rule_metrics(df: DataFrame, rules: RuleSet) -> DataFrame:
-    """A table ``rule_name, action, passed, failed`` from one aggregate over ``df``.
+def rule_metrics(df: DataFrame, rules: RuleSet, by: tuple[str, ...] = ()) -> DataFrame:
+    """A table ``*by, rule_name, action, rows, passed, failed`` from one aggregate over ``df``.
 
-    Each rule is counted on its own, over every row of ``df``.
+    Each rule is counted on its own, over every row of ``df`` (of each ``by`` group).  All rules
+    are counted in the same pass, reduced map-side per group, and unfolded afterwards.
     """
-    counts = df.agg(F.count(F.lit(1)).alias("rows"), *rules.failure_counts())
+    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), *rules.failure_counts())
     entries = [F.struct(F.lit(r.name).alias("rule_name"), F.lit(r.action).alias("action"),
                         F.col(f"`{_metric_name(r)}`").alias("failed")) for r in rules.rules]
     if not entries:
+        schema = "".join(f"{df.schema[c].simpleString().replace(':', ' ')}, " for c in by)
         return df.sparkSession.createDataFrame(
-            [], "rule_name string, action string, passed bigint, failed bigint")
-    return (counts.select("rows", F.explode(F.array(*entries)).alias("m"))
-            .select("m.rule_name", "m.action",
+            [], schema + "rule_name string, action string, rows bigint, passed bigint, failed bigint")
+    return (counts.select(*by, "rows", F.explode(F.array(*entries)).alias("m"))
+            .select(*by, "m.rule_name", "m.action", F.col("rows").cast("bigint"),
                     (F.col("rows") - F.col("m.failed")).cast("bigint").alias("passed"),
                     F.col("m.failed").cast("bigint").alias("failed")))
 
