@@ -3,7 +3,7 @@
 For each bronze flow the runner opens the landing folder as a stream (declared schema, rescue
 column, file lineage) and starts up to two independent exactly-once flows over it:
 
-* the bronze table: fail rules (abort), observed rule metrics, drop rules, cluster layout;
+* the bronze table: fail rules (abort), cluster layout, observed rule metrics, drop rules;
 * the quarantine table: rows some bad-row predicate marks TRUE, regardless of the drop rules.
 
 A rule set holding only a quarantine rule creates no bronze table.  Each silver flow streams the
@@ -80,11 +80,15 @@ class Runner:
 
     def bronze_table(self, spec: BronzeSpec, source: DataFrame, rules: ex.RuleSet | None = None,
                      stream: bool = True) -> DataFrame:
-        """The bronze flow's plan: fail rules, observed metrics, drop rules, cluster layout."""
+        """The bronze flow's plan: fail rules, cluster layout, observed metrics, drop rules.
+
+        Metrics are observed above the range exchange of the layout: the exchange's sampling job
+        runs the plan below it a second time, and metrics observed there would count rows twice.
+        """
         rules = rules or spec.rules
-        checked = ex.expect_fail(source, rules)
-        observed = ex.observe_rules(checked, rules, f"bronze_{spec.data_flow_id}") if stream else checked
-        return flows.cluster_layout(ex.expect_or_drop(observed, rules), list(spec.cluster_by))
+        laid = flows.cluster_layout(ex.expect_fail(source, rules), list(spec.cluster_by))
+        observed = ex.observe_rules(laid, rules, f"bronze_{spec.data_flow_id}") if stream else laid
+        return ex.expect_or_drop(observed, rules)
 
     def load_bronze_flow(self, spec: BronzeSpec, report: LoadReport | None = None,
                          rules: ex.RuleSet | None = None) -> LoadReport:
@@ -99,10 +103,12 @@ class Runner:
             report.tables.append((spec.database, spec.table))
             main_metrics = res.metrics.get(f"bronze_{spec.data_flow_id}", {})
         if spec.quarantine_table and rules.has_quarantine():
-            bad = ex.quarantine_rows(source, rules)
             if main_metrics is None:
-                bad = ex.observe_rules(source, rules, f"bronze_{spec.data_flow_id}").where(rules.is_bad())
-            bad = flows.cluster_layout(bad, list(spec.quarantine_cluster_by))
+                # The only flow of this source: observe every row, above the layout's exchange.
+                laid = flows.cluster_layout(source, list(spec.quarantine_cluster_by))
+                bad = ex.observe_rules(laid, rules, f"bronze_{spec.data_flow_id}").where(rules.is_bad())
+            else:
+                bad = flows.cluster_layout(ex.quarantine_rows(source, rules), list(spec.quarantine_cluster_by))
             self.lake.create_table(spec.database, spec.quarantine_table, bad.schema,
                                    f"rows of {spec.table or spec.feed} that a quarantine rule marks",
                                    list(spec.quarantine_cluster_by))
@@ -115,11 +121,13 @@ class Runner:
         return report
 
     # Silver -----------------------------------------------------------------------------------
-    def silver_plan(self, spec: SilverSpec, source: DataFrame, hook: Hook | None = None) -> DataFrame:
+    def silver_plan(self, spec: SilverSpec, source: DataFrame, hook: Hook | None = None,
+                    cluster_by: list[str] | None = None) -> DataFrame:
+        """Selects and filters, hook, fail rules, cluster layout, observed metrics, drop rules."""
         projected = spec.transformation.apply(source)
         if hook is not None:
             projected = hook(projected, spec)
-        checked = ex.expect_fail(projected, spec.rules)
+        checked = flows.cluster_layout(ex.expect_fail(projected, spec.rules), cluster_by)
         observed = ex.observe_rules(checked, spec.rules, f"silver_{spec.data_flow_id}")
         if spec.cdc:
             keys_seq = [*spec.cdc.keys, spec.cdc.sequence_by]
@@ -134,8 +142,8 @@ class Runner:
             raise SilverLayerMissing(
                 f"flow {spec.data_flow_id}: no bronze table to refine into {spec.database}.{spec.table}")
         source = self.lake.read_stream(spec.source_database, spec.source_table)
-        plan = self.silver_plan(spec, source, hook)
         if spec.cdc:
+            plan = self.silver_plan(spec, source, hook)
             payload = spec.cdc.payload_of(plan)
             target = CdcTable(self.lake, spec.database, spec.table, spec.cdc, payload)
             res = flows.run_foreach_batch(plan, target.apply_batch,
@@ -144,7 +152,7 @@ class Runner:
                 self._ensure_cdc_target(target, plan, payload)
             report.skipped[spec.data_flow_id] = int(res.metrics.get(f"cdc_{spec.data_flow_id}", {}).get("skipped", 0))
         else:
-            plan = flows.cluster_layout(plan, list(spec.cluster_by))
+            plan = self.silver_plan(spec, source, hook, list(spec.cluster_by))
             self.lake.create_table(spec.database, spec.table, plan.schema, None, list(spec.cluster_by))
             res = flows.run_append(plan, self.lake, spec.database, spec.table)
         report.tables.append((spec.database, spec.table))
