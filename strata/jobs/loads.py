@@ -197,3 +197,18 @@ def cdc_table_by_file(spark: SparkSession, lake: Lakehouse, folder: str, source_
     flows.run_foreach_batch(typed, target.apply_batch, lake.checkpoint(database, table), table)
     target.register_view()
     return target
+
+
+def cdc_table_from_table(spark: SparkSession, lake: Lakehouse, source_database: str, source_table: str,
+                         database: str, table: str, spec, payload: list[str]) -> CdcTable:
+    """Stream the rows appended to a lake table into a change-captured table, batch by batch.
+
+    The stream's checkpoint belongs to the target, so a later call takes only rows appended since;
+    the target converges to the one-shot change capture of every row whatever the batching.
+    """
+    session.prepare(spark)
+    source = lake.read_stream(source_database, source_table)
+    target = CdcTable(lake, database, table, spec, payload)
+    flows.run_foreach_batch(source, target.apply_batch, lake.checkpoint(database, table), table)
+    target.register_view()
+    return target
