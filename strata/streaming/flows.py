@@ -20,7 +20,12 @@ from strata.sinks.lakehouse import Lakehouse
 
 @dataclass
 class FlowResult:
-    """What one run of a flow did: batches, input rows and summed observed metrics."""
+    """What one run of a flow did: batches, input rows and summed observed metrics.
+
+    ``input_rows`` sums the progress's ``numInputRows``, which counts the rows read by every job of
+    a batch; a range layout's sampling job reads them too.  Row counts of a flow are therefore
+    taken from observed metrics, which are placed to count each row once.
+    """
 
     table: str
     batches: int = 0
