@@ -87,11 +87,5 @@ def order_columns() -> list[str]:
     return list(ORDER_COLUMNS)
 
 
-def with_file_name(typed: DataFrame, landed_files: DataFrame) -> DataFrame:
-    """Attach ``file_name`` and ``landed_at`` of each row's landed file (a key lookup on file_id)."""
-    files = landed_files.select("file_id", "file_name", "landed_at")
-    return typed.join(files, "file_id", "left")
-
-
 def prod_files(landed_files: DataFrame, feed: str, env: str = "prod") -> DataFrame:
     return landed_files.where((F.col("feed") == feed) & (F.col("env") == env))

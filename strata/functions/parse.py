@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 # cell with doubled quotes inside, or plain text.  Possessive runs keep the matcher iterative, so
 # cells of any length do not deepen the regex engine's stack.
 CSV_CELL = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+CSV_LINE = r'^(?:,(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+))++$'
 
 
 def json_object(text: Column) -> Column:
     """map<string,string> of a JSON object's members; NULL when the text is not one JSON object.
 
     Strings map to their content; numbers, booleans, arrays and objects to their JSON text; a
-    JSON null to NULL.
+    JSON null to NULL.  The parser stops after the first value, so the text is read as the first
+    member of a list that a number ends: text left over after the object then breaks the list.
     """
-    return F.try_parse_json(text).try_cast("map<string,string>")
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    whole = F.try_variant_get(listed, "$[1]", "string") == "0"
+    return F.when(whole, F.try_variant_get(listed, "$[0]", "map<string,string>"))
 
 
 def unquote(cell: Column) -> Column:
@@ -32,6 +36,11 @@ def unquote(cell: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
+def is_csv_line(line: Column) -> Column:
+    """Whether the whole line is cells: no quote is left open or stands inside an unquoted cell."""
+    return F.concat(F.lit(","), line).rlike(CSV_LINE)
+
+
 def csv_cells(line: Column) -> Column:
     """array<string> of the cells of one CSV line, unquoted; empty cells are empty strings."""
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_CELL), 1), unquote)

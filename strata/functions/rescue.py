@@ -62,9 +62,11 @@ def apply_schema(
             F.lit(f.name),
             F.when(F.col(_raw(f.name)).isNotNull() & F.col(f.name).isNull(), F.col(_raw(f.name))))]),
         lambda k, v: v.isNotNull()) if checked else F.create_map().cast("map<string,string>")
+    # A JSON null is an absent value, known field or not.
+    extra = F.map_filter(F.coalesce(F.col(EXTRA), F.create_map().cast("map<string,string>")), lambda k, v: v.isNotNull())
     parts = staged.select(
         *names, F.col(CORRUPT), *[F.col(c) for c in keep],
-        F.map_concat(misfits, F.coalesce(F.col(EXTRA), F.create_map().cast("map<string,string>"))).alias("__parts"))
+        F.map_concat(misfits, extra).alias("__parts"))
     rescue = F.when(F.col(CORRUPT).isNotNull(), F.to_json(F.create_map(F.lit(CORRUPT_KEY), F.col(CORRUPT)))) \
         .otherwise(sorted_json(F.col("__parts")))
     return project(parts, *[F.col(n) for n in names], rescue.alias(rescue_column), *[F.col(c) for c in keep])

@@ -48,10 +48,3 @@ def typed(raw: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.BooleanType):
         return F.lower(F.trim(raw)).try_cast(T.BooleanType())
     return raw.try_cast(data_type)
-
-
-def misfit(raw: Column, data_type: T.DataType) -> Column:
-    """TRUE when non-NULL raw text fails its type (never for strings)."""
-    if isinstance(data_type, T.StringType):
-        return F.lit(False)
-    return raw.isNotNull() & typed(raw, data_type).isNull()

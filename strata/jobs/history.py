@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata import feeds
 from strata.jobs.quality import _tables, typed_customers
 from strata.operators import cdc
+from strata.operators import expectations as ex
 from strata.operators.enrich import as_of_join, group_max_dedupe as distinct_details, latest_per_key as newest
 from strata.operators.transform import load_transformation
 
@@ -113,3 +114,28 @@ def customer_version_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
                       (F.col("open_versions") > 0).alias("current"),
                       "first_valid_from", "last_valid_from",
                       "mean_closed_seconds", "longest_closed_seconds", "shortest_closed_seconds")
+
+
+def sales_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, customers and sales per month, customer country and status; each order once, in its latest state.
+
+    An order takes the country its customer had at the order's last update.  Orders without a known
+    customer at that time, month or status count under NULL.
+    """
+    t = _tables(spark, folder)
+    bronze = {}
+    for feed, typed in (("orders", feeds.typed_orders(t.order_records)), ("customers", feeds.typed_customers(t.customer_records))):
+        landed = typed.join(feeds.prod_files(t.landed_files, feed).select("file_id"), "file_id", "left_semi").drop("file_id")
+        bronze[feed] = ex.expect_or_drop(landed, ex.load_rule_set(t.rule_sets, f"{feed}_bronze"))
+    newest = F.max(F.struct("updated_at", "order_status", "order_date", "order_amount", "customer_id")).alias("o")
+    orders = bronze["orders"].groupBy("order_id").agg(newest).select("order_id", "o.*")
+    projected = load_transformation(t.silver_transforms, "customers_silver_a1").apply(bronze["customers"])
+    changes = ex.expect_or_drop(projected, ex.load_rule_set(t.rule_sets, "customers_silver"))
+    versions = cdc.scd2_history(changes, CUSTOMER_CDC).select("customer_id", "country", "valid_from", "valid_to")
+    joined = as_of_join(orders, versions, "customer_id", "updated_at")
+    country = F.upper(F.trim("v.country"))
+    return joined.groupBy(
+        F.trunc("e.order_date", "month").alias("month"), F.when(country != "", country).alias("country"),
+        F.col("e.order_status").alias("order_status"),
+    ).agg(F.count("*").alias("orders"), F.countDistinct("e.customer_id").alias("customers"),
+          F.sum(F.coalesce("e.order_amount", F.lit(0))).cast("decimal(22,2)").alias("amount"))

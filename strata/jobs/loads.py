@@ -35,10 +35,6 @@ def onboard_group(spark: SparkSession, folder: str, lake: Lakehouse, group: str
     spec_tables.onboard(spark, lake, flows_df, t.rule_sets, t.silver_transforms, env, database, overwrite)
 
 
-def runner(spark: SparkSession, lake: Lakehouse, landing_root: str, **kw) -> Runner:
-    return Runner(spark, lake, landing_root, **kw)
-
-
 # Ingestion ------------------------------------------------------------------------------------
 def ingest_feed(spark: SparkSession, lake: Lakehouse, folder: str, source_format: str, ddl: str,
                 database: str, table: str, comment: str | None = None,

@@ -14,6 +14,7 @@ Rule outcomes of every run are written to ``<spec database>.flow_metrics``.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -207,16 +208,17 @@ class Runner:
     def write_metrics(self, report: LoadReport) -> None:
         if not report.metrics:
             return
+        run = uuid.uuid4().hex
         rows = self.spark.createDataFrame(
-            report.metrics, "data_flow_id string, layer string, rule_name string, action string, "
-                            "passed bigint, failed bigint")
+            [(*m, run) for m in report.metrics], "data_flow_id string, layer string, rule_name string, action string, "
+                            "passed bigint, failed bigint, run string")
         self.lake.ensure_database(self.spec_database)
         rows.write.mode("append").option("path", self.lake.table_path(self.spec_database, METRICS_TABLE)) \
             .saveAsTable(f"{self.lake.database(self.spec_database)}.{METRICS_TABLE}")
 
     def metrics(self) -> DataFrame:
-        return self.lake.read(self.spec_database, METRICS_TABLE)
-
-    def read_target(self, database: str, table: str) -> DataFrame:
-        return self.lake.read(database, table)
+        """Rows passed and failed per flow, layer and rule, over all runs so far."""
+        per_run = self.lake.read(self.spec_database, METRICS_TABLE)
+        return per_run.groupBy("data_flow_id", "layer", "rule_name", "action").agg(
+            F.sum("passed").alias("passed"), F.sum("failed").alias("failed"))
 

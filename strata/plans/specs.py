@@ -9,7 +9,7 @@ The flow table holds one row per data flow with environment-suffixed columns (``
 
 Rules and transformations are attached with joins and ``collect_list`` on the cluster; only the
 spec rows themselves (a few per flow) are ever collected, by the runner.  Appending (``overwrite``
-false) replaces rows of re-added flow ids and keeps the rest, so onboarding can be repeated.
+false) replaces rows of flow ids re-added for an environment and keeps the rest, so onboarding can be repeated.
 """
 
 from __future__ import annotations
@@ -63,10 +63,20 @@ def check_rule_sets(flows: DataFrame, rule_sets: DataFrame) -> None:
         raise ValueError(f"unreadable rule actions: {sorted(bad)}")
 
 
+def check_transforms(flows: DataFrame, transforms: DataFrame) -> None:
+    """Fail when a flow's silver transformation names no target; it would silently select every column."""
+    named = flows.where("silver_table IS NOT NULL AND silver_transform IS NOT NULL").select(
+        F.col("silver_transform").alias("target_table")).distinct()
+    missing = [r.target_table for r in named.join(transforms, "target_table", "left_anti").collect()]
+    if missing:
+        raise KeyError(f"unknown silver transformations: {sorted(missing)}")
+
+
 def build_specs(flows: DataFrame, rule_sets: DataFrame, transforms: DataFrame, env: str = "prod",
                 version: str | None = None, author: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(bronze spec rows, silver spec rows) for environment ``env``."""
     check_rule_sets(flows, rule_sets)
+    check_transforms(flows, transforms)
     rules = _rules_by_set(rule_sets)
     stamp = [F.coalesce(F.lit(version), F.col("spec_version")).alias("version"),
              F.coalesce(F.lit(author), F.col("import_author")).alias("import_author")]
@@ -123,7 +133,7 @@ def onboard(spark: SparkSession, lake: Lakehouse, flows: DataFrame, rule_sets: D
     for table, rows in ((BRONZE_SPEC_TABLE, bronze), (SILVER_SPEC_TABLE, silver)):
         if not overwrite and lake.exists(database, table):
             current = lake.read(database, table)
-            kept = current.join(rows.select("data_flow_id"), "data_flow_id", "left_anti")
+            kept = current.join(rows.select("data_flow_id", "env"), ["data_flow_id", "env"], "left_anti").select(current.columns)
             rows = kept.unionByName(rows)
         _stage_and_replace(lake, database, table, rows)
 

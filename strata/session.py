@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Landing data carries UTC wall-clock timestamps; every job reads and shows them in UTC.
@@ -29,14 +27,3 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
-
-
-def run_folder(spark: SparkSession, label: str) -> str:
-    """A fresh sub-folder of the shared checkpoint folder for one run of a job.
-
-    Raises when the session names no shared folder: jobs never fall back to a machine-local path.
-    """
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"

@@ -76,10 +76,14 @@ class Lakehouse:
 
     def create_table(self, database: str, table: str, schema: T.StructType, comment: str | None = None,
                      cluster_by: list[str] | None = None, partition_by: list[str] | None = None) -> str:
-        """Create the table if missing, with its comment and recorded cluster columns."""
+        """Create the table if missing, with its comment and recorded cluster columns.
+
+        An existing table gains the columns it lacks; a column that changed its type is an error.
+        """
         self.ensure_database(database)
         name = self.name(database, table)
         if self.exists(database, table):
+            self._widen(name, schema)
             return name
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet"]
@@ -99,6 +103,15 @@ class Lakehouse:
         self.spark.sql(" ".join(clauses))
         return name
 
+    def _widen(self, name: str, schema: T.StructType) -> None:
+        known = {f.name: f.dataType.simpleString() for f in self.spark.table(name).schema.fields}
+        changed = [f.name for f in schema.fields if known.get(f.name, f.dataType.simpleString()) != f.dataType.simpleString()]
+        if changed:
+            raise ValueError(f"{name}: columns {changed} are stored with another type")
+        new = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name not in known)
+        if new:
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({new})")
+
     def cluster_columns(self, database: str, table: str) -> list[str]:
         """Cluster columns recorded for a table."""
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(database, table)}").collect()

@@ -38,6 +38,9 @@ def _text_reader(spark: SparkSession, stream: bool, wholetext: bool,
                  max_files_per_trigger: int | None):
     reader = spark.readStream if stream else spark.read
     reader = reader.format("text").option("recursiveFileLookup", "true")
+    if stream:
+        # A file is new because it was not seen before, however old its modification time is.
+        reader = reader.option("maxFileAge", "36500d")
     if wholetext:
         reader = reader.option("wholetext", "true")
     if stream and max_files_per_trigger:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.once import select_once
-from strata.functions.parse import csv_cells, json_object
+from strata.functions.parse import csv_cells, is_csv_line, json_object
 from strata.functions.rescue import CORRUPT, EXTRA
 
 
@@ -79,10 +79,13 @@ def csv_raw(lines: DataFrame, line_col: str, header_col: str, schema: T.StructTy
     """Raw feed of CSV data lines, each bound to its file's header by column name.
 
     A declared field missing from the header fails the load with an error naming the file.
-    Cells at positions no declared field binds are surplus, keyed ``_c<position>``.  The line and
-    the header are split once per row; fields are then index lookups.
+    Cells at positions no declared field binds are surplus, keyed ``_c<position>``.  A line that does
+    not parse to its end is kept whole as corrupt, without cells.  The line and the header are split
+    once per row; fields are then index lookups.
     """
-    split = select_once(lines, csv_cells(F.col(line_col)).alias("__cells"),
+    parsed = is_csv_line(F.col(line_col))
+    split = select_once(lines, F.when(parsed, csv_cells(F.col(line_col))).alias("__cells"),
+                        F.when(~parsed, F.col(line_col)).alias("__corrupt"),
                         csv_cells(F.col(header_col)).alias("__names"),
                         F.col(source_col).alias("__source"), *[F.col(c) for c in keep])
     positions = []
@@ -91,7 +94,7 @@ def csv_raw(lines: DataFrame, line_col: str, header_col: str, schema: T.StructTy
         positions.append(F.when(pos > 0, pos).otherwise(
             F.raise_error(F.concat(F.lit(f"header has no column {f.name}: "), F.col("__source")))
         ).alias(f"__pos_{f.name}"))
-    bound = split.select("__cells", *positions, *[F.col(c) for c in keep])
+    bound = split.select("__cells", "__corrupt", *positions, *[F.col(c) for c in keep])
     cells = F.col("__cells")
     taken = F.array(*[F.col(f"__pos_{f.name}") - 1 for f in schema.fields])
     indexed = F.transform(cells, lambda c, i: F.struct(i.alias("i"), c.alias("c")))
@@ -100,5 +103,5 @@ def csv_raw(lines: DataFrame, line_col: str, header_col: str, schema: T.StructTy
     return bound.select(
         *[empty_as_null(F.try_element_at(cells, F.col(f"__pos_{f.name}"))).alias(f.name) for f in schema.fields],
         F.when(F.size(rest) > 0, F.map_from_entries(keyed)).alias(EXTRA),
-        F.lit(None).cast("string").alias(CORRUPT),
+        F.col("__corrupt").alias(CORRUPT),
         *[F.col(c) for c in keep])

@@ -11,13 +11,16 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.sinks.lakehouse import Lakehouse
 
 
+OPERATION_CHECK = "spark.sql.streaming.unsupportedOperationCheck"
+
+
 @dataclass
 class FlowResult:
     """What one run of a flow did: batches, input rows and summed observed metrics.
@@ -37,14 +40,16 @@ def cluster_layout(df: DataFrame, cluster_by: list[str] | None, partitions: int
     """Range-partition rows by the cluster columns so each written file covers a narrow range.
 
     A hash of the whole row breaks ties inside a value, so a value holding a third of the rows
-    is spread over many files instead of one task.
+    is spread over many files instead of one task.  Rows are sorted within each file; a sort within
+    partitions keeps no state, so it also serves streams (see :func:`start_append`).
     """
     if not cluster_by:
         return df
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tie = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    return df.repartitionByRange(n, *[F.col(f"`{c}`") for c in cluster_by], tie)
+    columns = [F.col(f"`{c}`") for c in cluster_by]
+    return df.repartitionByRange(n, *columns, tie).sortWithinPartitions(*columns)
 
 
 def start_append(df: DataFrame, lake: Lakehouse, database: str, table: str, flow: str = "main",
@@ -55,7 +60,14 @@ def start_append(df: DataFrame, lake: Lakehouse, database: str, table: str, flow
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
-    return writer.toTable(f"{lake.database(database)}.{table}")
+    # Spark refuses every sort of a stream unless told not to check; ours stay within a partition.
+    conf = df.sparkSession.conf
+    checked = conf.get(OPERATION_CHECK)
+    conf.set(OPERATION_CHECK, "false")
+    try:
+        return writer.toTable(f"{lake.database(database)}.{table}")
+    finally:
+        conf.set(OPERATION_CHECK, checked)
 
 
 def summarize(query: StreamingQuery, table: str) -> FlowResult:
@@ -109,10 +121,6 @@ def stop_after_commits(query: StreamingQuery, commits: int, timeout_s: float = 3
     raise TimeoutError(f"no {commits} committed batches within {timeout_s}s")
 
 
-def observed_metric_columns(metrics: dict[str, Column]) -> list[Column]:
-    return [c.alias(n) for n, c in metrics.items()]
-
-
 def ensure_spark_streaming_defaults(spark: SparkSession) -> None:
     """Keep enough progress history to sum metrics over long availableNow runs."""
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "100000")
