@@ -22,7 +22,7 @@ ROUNDS = 2
 SMOOTHING = 0.5
 # Longer words are scored in parts of this many characters, so that probabilities stay within a double's range.
 PART_CHARS = 30
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 START = "▁"
 
 
@@ -65,16 +65,23 @@ class Lattice(NamedTuple):
         return total
 
 
-def lattice(words: list[str], pieces: dict[str, int], longest: int) -> Lattice:
+def with_beginnings(pieces: dict[str, int]) -> dict[str, int]:
+    """The pieces, and -1 for every other beginning of one, so that a search for longer pieces can stop early."""
+    return {p[:n]: -1 for p in pieces for n in range(1, len(p))} | pieces
+
+
+def lattice(words: list[str], beginnings: dict[str, int], unknown: int) -> Lattice:
     found: list[tuple[int, int, int, int]] = []
     for k, word in enumerate(words):
         n = len(word)
         for i in range(n):
-            if word[i] not in pieces:
-                found.append((k, i, i + 1, len(pieces)))
-            for j in range(i + 1, min(n, i + longest) + 1):
-                piece = pieces.get(word[i:j])
-                if piece is not None:
+            if beginnings.get(word[i], -1) < 0:
+                found.append((k, i, i + 1, unknown))
+            for j in range(i + 1, n + 1):
+                piece = beginnings.get(word[i:j])
+                if piece is None:
+                    break
+                if piece >= 0:
                     found.append((k, i, j, piece))
     table = np.array(found, np.int64).reshape(-1, 4)
     return Lattice(*table.T, np.array([len(w) for w in words], np.int64))
@@ -124,15 +131,15 @@ class LanguageModel(NamedTuple):
 
 def _expected(model: LanguageModel):
     """For mapInArrow: word part counts to how often each piece is expected in them, over all cuts."""
-    longest = max(map(len, model.pieces), default=1)
+    beginnings = with_beginnings(model.pieces)
     place = {name: k for k, name in enumerate(model.languages)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(model.chance.size)
         for batch in batches:
-            for first in range(0, len(batch), 20_000):
-                rows = batch.slice(first, 20_000)
-                cuts = lattice(rows.column(1).to_pylist(), model.pieces, longest)
+            for first in range(0, len(batch), 5_000):
+                rows = batch.slice(first, 5_000)
+                cuts = lattice(rows.column(1).to_pylist(), beginnings, len(model.pieces))
                 language = np.array([place[x] for x in rows.column(0).to_pylist()])[cuts.word]
                 chance = model.chance[cuts.piece, language]
                 before, after = cuts.forward(chance), cuts.forward(chance, backward=True)
@@ -169,7 +176,7 @@ def train(docs: DataFrame, pieces: list[str], *, text_column: str = "text", lang
 
 def _predict(model: LanguageModel):
     """For mapInArrow over (row, text): add the likeliest language and its probability."""
-    longest = max(map(len, model.pieces), default=1)
+    beginnings = with_beginnings(model.pieces)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, int] = {}
@@ -182,7 +189,7 @@ def _predict(model: LanguageModel):
                 new = [k for k, h in enumerate(hashes.tolist()) if h not in known]
                 texts = [words.text[words.start[k]: words.end[k]].tobytes().decode() for k in at[new]]
                 known.update(zip(hashes[new].tolist(), range(len(scores), len(scores) + len(new))))
-                scores = np.concatenate([scores, _scores(model, texts, longest)])
+                scores = np.concatenate([scores, _scores(model, texts, beginnings)])
                 each = scores[[known[h] for h in hashes.tolist()]][number]
                 total = np.stack([np.bincount(words.row, each[:, k], words.rows) for k in range(len(model.languages))], 1) \
                     if model.languages else np.zeros((words.rows, 0))
@@ -211,10 +218,10 @@ def _with_letters(words, texts: pa.Array) -> np.ndarray:
     return ascii_letter
 
 
-def _scores(model: LanguageModel, texts: list[str], longest: int) -> np.ndarray:
+def _scores(model: LanguageModel, texts: list[str], beginnings: dict[str, int]) -> np.ndarray:
     """Log probability [word, language] of each word."""
     parts = [_parts(t) for t in texts]
-    cuts = lattice([p for own in parts for p in own], model.pieces, longest)
+    cuts = lattice([p for own in parts for p in own], beginnings, len(model.pieces))
     total = cuts.forward(model.chance[cuts.piece])
     logs = np.log(total[np.arange(len(cuts.length)), cuts.length])
     owner = np.repeat(np.arange(len(parts)), [len(own) for own in parts])

@@ -64,7 +64,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document; a quarter of the labels is held out of training to measure it."""
     docs, held_out = read_table(spark, folder, "documents"), _fold(4) == 2
     labels = read_table(spark, folder, "labels").where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs, labels)
     return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
         "row.doc_id", "score").select("doc_id", held_out.alias("held_out"), "score",
                                       (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))

@@ -40,19 +40,22 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([batch.column(0).slice(first, count), pa.array(found, pa.binary())], ["label", "features"])
 
 
-def train(labelled: DataFrame, *, text_column: str = "text", label_column: str = "toxic",
+def train(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
           rows_per_class: int = ROWS_PER_CLASS) -> Scorer:
-    """Fit on up to ``rows_per_class`` texts of each label (1 toxic, 0 not), chosen by a hash of the text.
+    """Fit on up to ``rows_per_class`` texts of each label (1 toxic, 0 not), chosen by a hash of the id.
+
+    Only the chosen ids meet the documents, so no text is shuffled.
 
     A feature's scale is the logarithm of its share among toxic rows over that among others.  Rows without
     a label are ignored.
     """
-    rows = labelled.select(F.col(label_column).cast("int").alias("label"), F.col(text_column).cast("string").alias("text"))
+    rows = labels.select(F.col(id_column), F.col(label_column).cast("int").alias("label"))
     sampled = None
     for label in (0, 1):
-        own = rows.where(F.col("label") == label).orderBy(F.xxhash64("text")).limit(rows_per_class)
+        own = rows.where(F.col("label") == label).orderBy(F.xxhash64(id_column), id_column).limit(rows_per_class)
         sampled = own if sampled is None else sampled.unionByName(own)
-    table = sampled.mapInArrow(_features, "label int, features binary").toArrow()
+    chosen = docs.select(id_column, F.col(text_column).cast("string").alias("text")).join(F.broadcast(sampled), id_column)
+    table = chosen.select("label", "text").mapInArrow(_features, "label int, features binary").toArrow()
     target = table["label"].to_numpy().astype(float)
     features = [np.frombuffer(x.as_buffer(), np.int32) for x in table["features"]]
     return fit(features, target, log_count_ratios(features, target, FEATURES), PRIOR)

@@ -32,7 +32,7 @@ def test_languages_of_odd_texts(spark):
 
 
 def test_all_cuts_of_a_word_are_summed():
-    cuts = language_id.lattice(["abc", "b?"], {"a": 0, "b": 1, "c": 2, "ab": 3, "bc": 4, "abc": 5}, 3)
+    cuts = language_id.lattice(["abc", "b?"], language_id.with_beginnings({"a": 0, "b": 1, "c": 2, "ab": 3, "bc": 4, "abc": 5}), 6)
     chance = np.array([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.01])[cuts.piece]
     forward, backward = cuts.forward(chance), cuts.forward(chance, backward=True)
     abc = 0.1 * 0.2 * 0.3 + 0.4 * 0.3 + 0.1 * 0.5 + 0.6
@@ -56,9 +56,10 @@ def test_quality_agrees_with_labels(spark, data_dir):
 
 def test_scores_of_odd_texts(spark):
     odd = spark.createDataFrame(ODD, "score long, text string")
-    labelled = spark.createDataFrame([("you fool", 1), ("good day", 0), ("x", None), (None, 1)], "text string, toxic int")
-    for docs in (labelled, labelled.limit(0)):
-        scores = [r.score for r in toxicity.score_toxicity(odd, toxicity.train(docs)).collect()]
+    texts = spark.createDataFrame([(1, "you fool"), (2, "good day"), (3, "x"), (4, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, None), (4, 1), (9, 0), (None, 1)], "doc_id long, toxic int")
+    for some in (labels, labels.limit(0)):
+        scores = [r.score for r in toxicity.score_toxicity(odd, toxicity.train(texts, some)).collect()]
         assert len(scores) == 5 and all(0 <= s <= 1 for s in scores)
     for docs in (odd, odd.limit(0)):
         scores = {r.row.score: r.score for r in quality.score_quality(odd, quality.train(docs)[1]).collect()}
