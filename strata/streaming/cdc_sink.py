@@ -51,16 +51,19 @@ class CdcTable:
         return cdc.scd2_history(changes, self.spec, self.payload)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
         overwrite = {"partitionOverwriteMode": "dynamic"}
         keyed = batch.withColumn(BUCKET, self._bucket()).withColumn(BATCH, F.lit(batch_id).cast("long"))
         keyed.write.mode("overwrite").options(**overwrite).partitionBy(BATCH, BUCKET).parquet(self.log_path)
         # Touched buckets from the batch's own log partition: a pruned read of one column, so the
         # micro-batch source is never scanned twice.
-        touched = [r[0] for r in spark.read.parquet(self.log_path).where(F.col(BATCH) == batch_id)
-                   .select(BUCKET).distinct().collect()]
+        try:
+            touched = [r[0] for r in spark.read.parquet(self.log_path).where(F.col(BATCH) == batch_id)
+                       .select(BUCKET).distinct().collect()]
+        except AnalysisException:
+            return  # nothing has been logged yet: the batch was empty
+        if not touched:
+            return
         log = spark.read.parquet(self.log_path).where(
             F.col(BUCKET).isin(touched) & (F.col(BATCH) <= batch_id))
         changes = log.drop(BATCH, BUCKET)
@@ -69,8 +72,7 @@ class CdcTable:
                  .select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields
                            if f.name not in (BUCKET, TOMBSTONE)],
                          F.lit(True).alias(TOMBSTONE), F.col(BUCKET)))
-        # Adaptive execution splits a bucket that has grown too large for one task.
-        (rows.unionByName(marks).hint("rebalance", F.col(BUCKET))
+        (rows.unionByName(marks).repartition(BUCKET)
          .write.mode("overwrite").options(**overwrite).partitionBy(BUCKET).parquet(self.path))
 
     def written(self) -> bool:
