@@ -24,6 +24,7 @@ SMOOTHING = 0.5
 PART_CHARS = 30
 CACHED_WORDS = 250_000
 START = "▁"
+CHARACTER_BITS = 21
 
 
 def read_pieces(model_path: str) -> list[str]:
@@ -35,7 +36,7 @@ def read_pieces(model_path: str) -> list[str]:
 
 
 class Lattice(NamedTuple):
-    """All pieces found in some words, ordered by end and word; ``piece`` is one past the last for unknown characters."""
+    """All pieces found in some words; ``piece`` is one past the last for unknown characters."""
 
     word: np.ndarray
     start: np.ndarray
@@ -65,26 +66,41 @@ class Lattice(NamedTuple):
         return total
 
 
-def with_beginnings(pieces: dict[str, int]) -> dict[str, int]:
-    """The pieces, and -1 for every other beginning of one, so that a search for longer pieces can stop early."""
-    return {p[:n]: -1 for p in pieces for n in range(1, len(p))} | pieces
+class Trie(NamedTuple):
+    """Pieces by their beginnings, shortest first; node k + 1 is reached by ``step[k]``, its parent and last character."""
+
+    step: np.ndarray
+    piece: np.ndarray
 
 
-def lattice(words: list[str], beginnings: dict[str, int], unknown: int) -> Lattice:
-    found: list[tuple[int, int, int, int]] = []
-    for k, word in enumerate(words):
-        n = len(word)
-        for i in range(n):
-            if beginnings.get(word[i], -1) < 0:
-                found.append((k, i, i + 1, unknown))
-            for j in range(i + 1, n + 1):
-                piece = beginnings.get(word[i:j])
-                if piece is None:
-                    break
-                if piece >= 0:
-                    found.append((k, i, j, piece))
-    table = np.array(found, np.int64).reshape(-1, 4)
-    return Lattice(*table.T, np.array([len(w) for w in words], np.int64))
+def trie(pieces: dict[str, int]) -> Trie:
+    """The beginnings of ``pieces``; those that are no piece themselves have piece -1."""
+    beginnings = sorted({p[:n] for p in pieces for n in range(1, len(p) + 1)}, key=lambda b: (len(b), b))
+    node = {"": 0} | {b: k for k, b in enumerate(beginnings, 1)}
+    step = [node[b[:-1]] << CHARACTER_BITS | ord(b[-1]) for b in beginnings]
+    return Trie(np.array([*step, np.iinfo(np.int64).max]), np.array([*(pieces.get(b, -1) for b in beginnings), -1]))
+
+
+def lattice(words: list[str], pieces: Trie, unknown: int) -> Lattice:
+    """Every piece at every position of the words, found one character further at a time for all positions together."""
+    length = np.array([len(w) for w in words], np.int64)
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+    word, end = np.repeat(np.arange(len(words)), length), np.repeat(np.cumsum(length), length)
+    at, node, size = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0
+    found = []
+    while len(at):
+        step = node << CHARACTER_BITS | codes[at + size]
+        place = np.searchsorted(pieces.step, step)
+        known, size = pieces.step[place] == step, size + 1
+        piece = np.where(known, pieces.piece[place], -1)
+        if size == 1:
+            piece[piece < 0] = unknown
+        found.append((at[piece >= 0], np.full(np.count_nonzero(piece >= 0), size), piece[piece >= 0]))
+        further = known & (at + size < end[at])
+        at, node = at[further], place[further] + 1
+    at, size, piece = (np.concatenate(part) for part in zip(*found)) if found else np.zeros((3, 0), np.int64)
+    start = at - (end - length[word])[at]
+    return Lattice(word[at], start, start + size, piece, length)
 
 
 def _parts(word: str) -> list[str]:
@@ -131,7 +147,7 @@ class LanguageModel(NamedTuple):
 
 def _expected(model: LanguageModel):
     """For mapInArrow: word part counts to how often each piece is expected in them, over all cuts."""
-    beginnings = with_beginnings(model.pieces)
+    pieces = trie(model.pieces)
     place = {name: k for k, name in enumerate(model.languages)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +155,7 @@ def _expected(model: LanguageModel):
         for batch in batches:
             for first in range(0, len(batch), 5_000):
                 rows = batch.slice(first, 5_000)
-                cuts = lattice(rows.column(1).to_pylist(), beginnings, len(model.pieces))
+                cuts = lattice(rows.column(1).to_pylist(), pieces, len(model.pieces))
                 language = np.array([place[x] for x in rows.column(0).to_pylist()])[cuts.word]
                 chance = model.chance[cuts.piece, language]
                 before, after = cuts.forward(chance), cuts.forward(chance, backward=True)
@@ -176,7 +192,7 @@ def train(docs: DataFrame, pieces: list[str], *, text_column: str = "text", lang
 
 def _predict(model: LanguageModel):
     """For mapInArrow over (row, text): add the likeliest language and its probability."""
-    beginnings = with_beginnings(model.pieces)
+    pieces = trie(model.pieces)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, int] = {}
@@ -189,7 +205,7 @@ def _predict(model: LanguageModel):
                 new = [k for k, h in enumerate(hashes.tolist()) if h not in known]
                 texts = [words.text[words.start[k]: words.end[k]].tobytes().decode() for k in at[new]]
                 known.update(zip(hashes[new].tolist(), range(len(scores), len(scores) + len(new))))
-                scores = np.concatenate([scores, _scores(model, texts, beginnings)])
+                scores = np.concatenate([scores, _scores(model, texts, pieces)])
                 each = scores[[known[h] for h in hashes.tolist()]][number]
                 total = np.stack([np.bincount(words.row, each[:, k], words.rows) for k in range(len(model.languages))], 1) \
                     if model.languages else np.zeros((words.rows, 0))
@@ -218,16 +234,14 @@ def _with_letters(words, texts: pa.Array) -> np.ndarray:
     return ascii_letter
 
 
-def _scores(model: LanguageModel, texts: list[str], beginnings: dict[str, int]) -> np.ndarray:
+def _scores(model: LanguageModel, texts: list[str], pieces: Trie) -> np.ndarray:
     """Log probability [word, language] of each word."""
     parts = [_parts(t) for t in texts]
-    cuts = lattice([p for own in parts for p in own], beginnings, len(model.pieces))
+    cuts = lattice([p for own in parts for p in own], pieces, len(model.pieces))
     total = cuts.forward(model.chance[cuts.piece])
     logs = np.log(total[np.arange(len(cuts.length)), cuts.length])
-    owner = np.repeat(np.arange(len(parts)), [len(own) for own in parts])
-    out = np.zeros((len(texts), len(model.languages)))
-    np.add.at(out, owner, logs)
-    return out
+    sizes = np.array([len(own) for own in parts], np.int64)
+    return np.add.reduceat(logs, np.cumsum(sizes) - sizes) if len(texts) else logs
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text_column: str = "text") -> DataFrame:

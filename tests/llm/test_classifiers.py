@@ -32,7 +32,7 @@ def test_languages_of_odd_texts(spark):
 
 
 def test_all_cuts_of_a_word_are_summed():
-    cuts = language_id.lattice(["abc", "b?"], language_id.with_beginnings({"a": 0, "b": 1, "c": 2, "ab": 3, "bc": 4, "abc": 5}), 6)
+    cuts = language_id.lattice(["abc", "b?"], language_id.trie({"a": 0, "b": 1, "c": 2, "ab": 3, "bc": 4, "abc": 5}), 6)
     chance = np.array([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.01])[cuts.piece]
     forward, backward = cuts.forward(chance), cuts.forward(chance, backward=True)
     abc = 0.1 * 0.2 * 0.3 + 0.4 * 0.3 + 0.1 * 0.5 + 0.6
