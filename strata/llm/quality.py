@@ -130,13 +130,16 @@ def _examples(voters: Voters):
 def train(docs: DataFrame, *, text_column: str = "text", training_rows: int = TRAINING_ROWS) -> tuple[Voters, Scorer]:
     """Estimate the rules' accuracies over all texts, then fit the scorer to the posteriors of a sample.
 
-    The sample is up to ``training_rows`` texts, chosen by a hash of the text.
+    The sample is up to ``training_rows`` different texts: those with the smallest hashes.  Only hashes are
+    ranked, so that the texts which move are those of the sample.
     """
     texts = docs.select(F.col(text_column).cast("string").alias("text"))
     counted = texts.mapInArrow(_count_votes, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("n")).toPandas()
     patterns = counted["pattern"].to_numpy(np.int64)[:, None] // 3 ** np.arange(len(RULES)) % 3
     voters = estimate_voters(patterns, counted["n"].to_numpy(float))
-    sample = texts.orderBy(F.xxhash64("text")).limit(training_rows)
+    rank = F.xxhash64("text")
+    last = texts.select(rank.alias("rank")).distinct().orderBy("rank").limit(training_rows).agg(F.max("rank")).first()[0]
+    sample = texts.where(rank <= last).distinct().orderBy(rank)
     table = sample.mapInArrow(_examples(voters), "good double, features binary").toArrow()
     features = [np.frombuffer(x.as_buffer(), np.int32) for x in table["features"]]
     good = table["good"].to_numpy()
