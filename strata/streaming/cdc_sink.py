@@ -51,28 +51,25 @@ class CdcTable:
         return cdc.scd2_history(changes, self.spec, self.payload)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        # A stream's own session plans without adaptive execution; the history is planned in the caller's.
+        spark = self.lake.spark
         overwrite = {"partitionOverwriteMode": "dynamic"}
         keyed = batch.withColumn(BUCKET, self._bucket()).withColumn(BATCH, F.lit(batch_id).cast("long"))
         keyed.write.mode("overwrite").options(**overwrite).partitionBy(BATCH, BUCKET).parquet(self.log_path)
         # Touched buckets from the batch's own log partition: a pruned read of one column, so the
         # micro-batch source is never scanned twice.
-        try:
-            touched = [r[0] for r in spark.read.parquet(self.log_path).where(F.col(BATCH) == batch_id)
-                       .select(BUCKET).distinct().collect()]
-        except AnalysisException:
-            return  # nothing has been logged yet: the batch was empty
+        log = spark.read.schema(keyed.schema).parquet(self.log_path)
+        touched = [r[0] for r in log.where(F.col(BATCH) == batch_id).select(BUCKET).distinct().collect()]
         if not touched:
             return
-        log = spark.read.parquet(self.log_path).where(
-            F.col(BUCKET).isin(touched) & (F.col(BATCH) <= batch_id))
-        changes = log.drop(BATCH, BUCKET)
+        changes = log.where(F.col(BUCKET).isin(touched) & (F.col(BATCH) <= batch_id)).drop(BATCH, BUCKET)
         rows = self._result(changes).withColumn(TOMBSTONE, F.lit(False)).withColumn(BUCKET, self._bucket())
         marks = (spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
                  .select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields
                            if f.name not in (BUCKET, TOMBSTONE)],
                          F.lit(True).alias(TOMBSTONE), F.col(BUCKET)))
-        (rows.unionByName(marks).repartition(BUCKET)
+        # Rebalancing gathers small buckets and splits large ones over several tasks.
+        (rows.unionByName(marks).hint("rebalance", BUCKET)
          .write.mode("overwrite").options(**overwrite).partitionBy(BUCKET).parquet(self.path))
 
     def written(self) -> bool:
