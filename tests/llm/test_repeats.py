@@ -22,6 +22,13 @@ def test_repeats_within_a_document_and_rows_without_id(spark):
     assert got == [(0, ""), (5, PASSAGE + "\n"), (5, PASSAGE + "\n")]
 
 
+def test_repeated_lists_of_short_lines_go(spark):
+    items = "\n".join(f"{a} {b}!!" for a in ("red", "green", "blue", "grey") for b in ("cup", "hat", "pen"))
+    docs = spark.createDataFrame([(1, items), (2, items), (3, f"Prices\n{items}\nCall us")], "doc_id long, text string")
+    got = {r.row.doc_id: r.text for r in drop_repeated_passages(docs).collect()}
+    assert got == {1: items, 2: "", 3: "Prices\nCall us"}
+
+
 def test_lines_on_many_sites_go(spark):
     menu, near, long = "Home | About", "Seen on nine sites", "word " * 60
     rows = [(k, f"own {k}\n {menu} \n\n{long}" + (f"\n{near}" if k < 9 else ""), f"site{k}") for k in range(12)]
