@@ -29,6 +29,14 @@ def test_repeated_lists_of_short_lines_go(spark):
     assert got == {1: items, 2: "", 3: "Prices\nCall us"}
 
 
+def test_passages_within_sentences_and_short_copies_go(spark):
+    shared = " ".join(f"shared{k}" for k in range(30))
+    texts = {1: f"One begins {shared} and ends. Rest.", 2: f"Two starts {shared} then stops.", 3: "A short text.", 4: "A short text!"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.row.doc_id: r.text for r in drop_repeated_passages(docs).collect()}
+    assert got == {**texts, 2: "Two starts then stops.", 4: ""}
+
+
 def test_lines_on_many_sites_go(spark):
     menu, near, long = "Home | About", "Seen on nine sites", "word " * 60
     rows = [(k, f"own {k}\n {menu} \n\n{long}" + (f"\n{near}" if k < 9 else ""), f"site{k}") for k in range(12)]
