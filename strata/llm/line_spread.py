@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.near_duplicates import near_duplicate_groups
 from strata.llm.scratch import join_stored, store
 
 SKETCH_BITS = 10
 # Relative standard error of a sketch of 2**SKETCH_BITS registers, and the errors within which counts are made exact.
 SKETCH_ERROR = 1.04 / 2 ** (SKETCH_BITS / 2)
 ERRORS = 5
+# Documents alike to this part are copies of each other.
+COPY_PERCENT = 80
 
 
 def _line_hashes(text: Column) -> Column:
@@ -37,33 +42,56 @@ def shared_lines(docs: DataFrame, min_sites: int, text_column: str, site_column:
     return store(clear.select("line").unionByName(exact.select("line")), "shared")
 
 
+def _lines_where(text: Column, condition: Callable[[Column], Column]) -> Column:
+    """The text with only those lines whose length, without the spaces around them, meets the condition."""
+    return F.concat_ws("\n", F.filter(F.split(text, "\n"), lambda line: condition(F.length(F.trim(line)))))
+
+
+def _shared_long_lines(texts: DataFrame, min_sites: int, max_chars: int) -> DataFrame:
+    """Hashes of long lines on ``min_sites`` sites or more, in as many documents that are no near copies of each other.
+
+    Documents that consist of the line to ``COPY_PERCENT`` are copies of each other, and do not count.
+    """
+    whole = F.length("text")
+    part = _lines_where(F.col("text"), lambda size: (size > max_chars) & (100 * size < COPY_PERCENT * whole))
+    texts = texts.select("key", "site", "text", part.alias("part")).where("part <> '' AND site IS NOT NULL")
+    spread = shared_lines(texts, min_sites, "part", "site")
+    if spread.isEmpty():
+        return spread
+    lines = texts.select("key", F.explode(F.array_distinct(_line_hashes(F.col("part")))).alias("line"))
+    found = store(join_stored(lines, spread, "line", "left_semi").distinct(), "long")
+    pages = join_stored(texts.select("key", "text"), store(found.select("key").distinct(), "pages"), "key", "left_semi")
+    groups = near_duplicate_groups(pages.dropDuplicates(["key"]), percent=COPY_PERCENT, id_column="key")
+    return (found.join(groups, "key").groupBy("line").agg(F.countDistinct("component_id").alias("groups"))
+            .where(F.col("groups") >= min_sites).select("line"))
+
+
 def drop_shared_lines(docs: DataFrame, *, min_sites: int = 10, max_chars: int = 200, text_column: str = "text",
                       site_column: str = "source") -> DataFrame:
     """The documents with lines removed that occur on ``min_sites`` distinct sites or more.
 
-    Only lines of up to ``max_chars`` characters count as boilerplate: a longer line on many sites is a
-    copied text, which near-duplicate removal keeps once.  Lines are compared without the spaces around
+    A line of more than ``max_chars`` characters may be on many sites because a whole text was copied, which
+    near-duplicate removal keeps once.  It goes only if ``min_sites`` documents that are no near copies of
+    each other hold it, as they do a licence or a legal notice.  Lines are compared without the spaces around
     them.  The other lines, blank ones included, stay as they are and in order.
 
     Returns one row per input row: ``row`` (a struct of its columns), ``text`` (what is left of it) and
     ``dropped_lines``.  A NULL text stays NULL.  A row without a site loses shared lines, but does not
     count towards any.  A text may be left empty.
     """
-    def short(text):
-        return F.concat_ws("\n", F.filter(F.split(text, "\n"), lambda line: F.length(line) <= max_chars))
-
-    texts = docs.select(F.struct("*").alias("row"), F.col(text_column).cast("string").alias("text"),
-                        F.col(site_column).alias("site"))
-    shared = shared_lines(texts.withColumn("text", short(F.col("text"))), min_sites, "text", "site")
     # A text is known by its hash: copies share one entry, and rows need no usable id.
     key = F.xxhash64("text").alias("key")
-    lines = texts.select(key, F.explode(F.array_distinct(_line_hashes(short(F.col("text"))))).alias("line"))
+    texts = docs.select(F.struct("*").alias("row"), F.col(text_column).cast("string").alias("text"),
+                        F.col(site_column).alias("site"))
+    short = texts.select(_lines_where(F.col("text"), lambda size: size <= max_chars).alias("text"), "site")
+    long = _shared_long_lines(texts.select(key, "site", "text"), min_sites, max_chars)
+    shared = store(shared_lines(short, min_sites, "text", "site").unionByName(long), "lines")
+    lines = texts.select(key, F.explode(F.array_distinct(_line_hashes(F.col("text")))).alias("line"))
     dropped = store(join_stored(lines.distinct(), shared, "line", "inner").groupBy("key").agg(
         F.collect_list("line").alias("dropped")), "dropped")
     found = join_stored(texts.select("row", "text", key), dropped, "key", "left")
     pieces = F.arrays_zip(F.split("text", "\n").alias("line"), _line_hashes(F.col("text")).alias("hash"))
-    kept = F.filter(pieces, lambda p: p["hash"].isNull() | (F.length(p["line"]) > max_chars)
-                    | ~F.array_contains("dropped", p["hash"]))
+    kept = F.filter(pieces, lambda p: p["hash"].isNull() | ~F.array_contains("dropped", p["hash"]))
     left = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda p: p["line"]), "\n"))
     number = F.when(F.col("dropped").isNull(), F.lit(0)).otherwise(F.size(F.split("text", "\n")) - F.size(kept))
     return found.select("row", left.alias("text"), number.alias("dropped_lines"))

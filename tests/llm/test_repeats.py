@@ -49,6 +49,16 @@ def test_lines_on_many_sites_go(spark):
     assert drop_shared_lines(docs.limit(0)).collect() == []
 
 
+def test_long_notices_go_but_copied_texts_stay(spark):
+    def prose(name, n=80):
+        return " ".join(f"{name}{k}" for k in range(n))
+
+    notice, article = prose("notice", 40), prose("article") + "\n" + prose("more")
+    rows = [(f"{prose(f'own{k}x')}\n{notice}", f"site{k}") for k in range(12)] + [(f"{article}\nPage {k}", f"site{k}") for k in range(12)]
+    got = {r.row.text: r.text for r in drop_shared_lines(spark.createDataFrame(rows, "text string, source string")).collect()}
+    assert got == {text: text.removesuffix("\n" + notice) for text, _ in rows}
+
+
 def test_counts_near_the_threshold_are_exact(spark):
     rows = [(f"line {n}", f"site{k}") for n in range(95, 106) for k in range(n)]
     docs = spark.createDataFrame([(t, s) for t, s in rows], "text string, source string")
