@@ -11,8 +11,12 @@ from strata.llm.line_spread import drop_shared_lines
 from strata.llm.near_duplicates import near_duplicate_groups
 from strata.llm.packing import pack_documents
 from strata.llm.passages import drop_repeated_passages
+from strata.llm.phrases import collocations
+from strata.llm.rule_cascade import check_rules
+from strata.llm.scratch import join_stored, store
 from strata.llm.tokens import tokenizer_file
 from strata.llm.url_rules import Rule, judge_urls
+from strata.llm.vector_codes import compress_vectors
 from strata.llm.vector_search import exact_top_k
 from strata.tables import read_table
 
@@ -39,10 +43,13 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
                                                      - F.coalesce(F.length("text"), F.lit(0))).alias("removed_chars"))
 
 
+def _finite() -> Column:
+    return F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors closest to every fiftieth one, by the inner product of components in 256ths."""
-    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
-    vectors = read_table(spark, folder, "embeddings").where(finite).select(
+    vectors = read_table(spark, folder, "embeddings").where(_finite()).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("components"))
     return exact_top_k(vectors, vectors.where("vec_id % 50 = 0"), 5).withColumnRenamed("id", "vec_id")
 
@@ -103,3 +110,29 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that many sites share."""
     return drop_shared_lines(read_table(spark, folder, "documents")).select("row.doc_id", "text", "dropped_lines")
+
+
+def ruled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every document passes the quality rules, and the counts that the basic ones rest on."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = check_rules(read_table(spark, folder, "documents").select("doc_id", "text"), report=counts)
+    failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
+    return judged.select("row.doc_id", *counts, failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"))
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as eight codes of learned codebooks, in 4096ths, with its squared error and that of its label."""
+    vectors = read_table(spark, folder, "embeddings").where(_finite()).select(
+        "vec_id", "label", F.transform("embedding", lambda x: F.floor(4096 * x.cast("double"))).alias("components"))
+    coded = compress_vectors(vectors, id_column="vec_id")
+    code = F.array_join(F.transform("codes", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0")), "")
+    error = F.aggregate("errors", F.lit(0).cast("long"), lambda total, x: total + x)
+    codes = coded.vectors.select("row.vec_id", F.struct("row.label").alias("label"), code.alias("code"), error.alias("error"))
+    labels = store(codes.groupBy("label").agg(F.sum("error").alias("label_error")), "labels")
+    entries = F.sha2(F.lit(",".join(map(str, coded.codebooks.ravel().tolist()))), 256)
+    return join_stored(codes, labels, "label", "inner").select("vec_id", "code", "error", "label_error", entries.alias("codebooks_sha256"))
+
+
+def phrases_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, folder, "documents").select("text", "lang")).withColumnRenamed("language", "lang")

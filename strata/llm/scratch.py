@@ -27,10 +27,20 @@ def store(df: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage: a lost executor costs the tasks that were running on it, not the work before.
     """
-    spark = df.sparkSession
-    path = f"{shared_folder(spark)}/strata-{uuid.uuid4().hex[:12]}-{label}"
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, label))
+
+
+def write_table(df: DataFrame, label: str) -> str:
+    """Write ``df`` to a new folder of its own in the shared folder, and return its path."""
+    path = f"{shared_folder(df.sparkSession)}/strata-{uuid.uuid4().hex[:12]}-{label}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return path
+
+
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`write_table` made in this run and that nothing reads any more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def join_stored(left: DataFrame, right: DataFrame, on: str | list[str], how: str) -> DataFrame:

@@ -13,6 +13,7 @@ SLICE_BYTES = 1 << 20
 
 _CODES = np.arange(256, dtype=np.uint8)
 LOWER = np.where((_CODES >= 65) & (_CODES <= 90), _CODES + 32, _CODES).astype(np.uint8)
+AS_IS = _CODES
 
 # Bytes that belong to a word, by the definition of a word (bytes of UTF-8 text, A-Z already lower-cased).
 NOT_SPACE = ~np.isin(_CODES, [0x20, *range(0x09, 0x0E)])
@@ -45,7 +46,8 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 class Words(NamedTuple):
     """The words of some rows in order: their bytes' span in ``text``, their row and a 64-bit hash.
 
-    ``raw`` holds the rows' bytes as they are, ``text`` with A-Z lower-cased; ``offsets`` where rows begin.
+    ``raw`` holds the rows' bytes as they are, ``text`` as they are compared (A-Z lower-cased, unless told
+    otherwise); ``offsets`` where rows begin.
     """
 
     raw: np.ndarray
@@ -68,10 +70,10 @@ class Words(NamedTuple):
         return np.searchsorted(self.row, np.arange(self.rows + 1))
 
 
-def split(raw: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Words:
+def split(raw: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, fold: np.ndarray = LOWER) -> Words:
     """Words of the rows whose bytes lie between successive ``offsets`` of ``raw``."""
     n = len(raw)
-    text = LOWER[raw]
+    text = fold[raw]
     inside = np.zeros(n + 2, bool)
     inside[1:-1] = word_bytes[text]
     edge = np.zeros(n + 1, bool)
@@ -86,7 +88,7 @@ def split(raw: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Words
     return Words(raw, text, start, end, np.searchsorted(offsets, start, "right") - 1, hashed, offsets)
 
 
-def word_slices(column: pa.Array, word_bytes: np.ndarray) -> Iterator[tuple[int, Words]]:
+def word_slices(column: pa.Array, word_bytes: np.ndarray, fold: np.ndarray = LOWER) -> Iterator[tuple[int, Words]]:
     """The words of a text column in slices of about a megabyte: (first row, words); NULL has none."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     if not len(column):
@@ -98,7 +100,7 @@ def word_slices(column: pa.Array, word_bytes: np.ndarray) -> Iterator[tuple[int,
         last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
         last = min(max(last, first + 1), len(column))
         part = offsets[first: last + 1]
-        yield first, split(raw[part[0]: part[-1]], part - part[0], word_bytes)
+        yield first, split(raw[part[0]: part[-1]], part - part[0], word_bytes, fold)
         first = last
 
 
