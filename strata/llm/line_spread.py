@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.near_duplicates import near_duplicate_groups
 from strata.llm.scratch import join_stored, store
 
 SKETCH_BITS = 10
 # Relative standard error of a sketch of 2**SKETCH_BITS registers, and the errors within which counts are made exact.
 SKETCH_ERROR = 1.04 / 2 ** (SKETCH_BITS / 2)
 ERRORS = 5
-# Documents alike to this part are copies of each other.
+# A document that consists of spread lines to this part is a copy of others.
 COPY_PERCENT = 80
 
 
@@ -23,15 +20,12 @@ def _line_hashes(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
 
 
-def shared_lines(docs: DataFrame, min_sites: int, text_column: str, site_column: str) -> DataFrame:
-    """Hashes (``line``) of the lines found on ``min_sites`` distinct sites or more; the result is a stored table.
+def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
+    """Lines of (site, line) found on ``min_sites`` distinct sites or more; the result is a stored table.
 
     Each line's sites are sketched where they are read and the sketches merged.  A line whose estimate is
     clear of the threshold is decided by it; the sites of lines near the threshold are counted exactly.
     """
-    lines = docs.select(F.col(site_column).cast("string").alias("site"),
-                        F.explode(F.array_distinct(_line_hashes(F.col(text_column)))).alias("line"))
-    lines = lines.where("line IS NOT NULL AND site IS NOT NULL")
     margin = ERRORS * SKETCH_ERROR
     sketched = store(lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
                      .where(F.col("sites") >= min_sites * (1 - margin)), "spread")
@@ -42,38 +36,28 @@ def shared_lines(docs: DataFrame, min_sites: int, text_column: str, site_column:
     return store(clear.select("line").unionByName(exact.select("line")), "shared")
 
 
-def _lines_where(text: Column, condition: Callable[[Column], Column]) -> Column:
-    """The text with only those lines whose length, without the spaces around them, meets the condition."""
-    return F.concat_ws("\n", F.filter(F.split(text, "\n"), lambda line: condition(F.length(F.trim(line)))))
-
+def _boilerplate(pages: DataFrame, min_sites: int) -> DataFrame:
+    """Lines on ``min_sites`` sites or more, in documents that are no copies of others; a stored table."""
+    def lines(of: DataFrame) -> DataFrame:
+        return of.where("site IS NOT NULL").select("site", F.explode("lines.line").alias("line")).where("line IS NOT NULL")
 
-def _shared_long_lines(texts: DataFrame, min_sites: int, max_chars: int) -> DataFrame:
-    """Hashes of long lines on ``min_sites`` sites or more, in as many documents that are no near copies of each other.
-
-    Documents that consist of the line to ``COPY_PERCENT`` are copies of each other, and do not count.
-    """
-    whole = F.length("text")
-    part = _lines_where(F.col("text"), lambda size: (size > max_chars) & (100 * size < COPY_PERCENT * whole))
-    texts = texts.select("key", "site", "text", part.alias("part")).where("part <> '' AND site IS NOT NULL")
-    spread = shared_lines(texts, min_sites, "part", "site")
+    spread = shared_lines(lines(pages), min_sites)
     if spread.isEmpty():
         return spread
-    lines = texts.select("key", F.explode(F.array_distinct(_line_hashes(F.col("part")))).alias("line"))
-    found = store(join_stored(lines, spread, "line", "left_semi").distinct(), "long")
-    pages = join_stored(texts.select("key", "text"), store(found.select("key").distinct(), "pages"), "key", "left_semi")
-    groups = near_duplicate_groups(pages.dropDuplicates(["key"]), percent=COPY_PERCENT, id_column="key")
-    return (found.join(groups, "key").groupBy("line").agg(F.countDistinct("component_id").alias("groups"))
-            .where(F.col("groups") >= min_sites).select("line"))
+    found = pages.dropDuplicates(["key"]).select("key", "chars", F.inline("lines"))
+    covered = join_stored(found, spread, "line", "left_semi").groupBy("key", "chars").agg(F.sum("size").alias("covered"))
+    copies = store(covered.where(100 * F.col("covered") >= COPY_PERCENT * F.col("chars")).select("key"), "copies")
+    return shared_lines(lines(join_stored(pages, copies, "key", "left_anti")), min_sites)
 
 
-def drop_shared_lines(docs: DataFrame, *, min_sites: int = 10, max_chars: int = 200, text_column: str = "text",
-                      site_column: str = "source") -> DataFrame:
-    """The documents with lines removed that occur on ``min_sites`` distinct sites or more.
+def drop_shared_lines(docs: DataFrame, *, min_sites: int = 10, text_column: str = "text", site_column: str = "source") -> DataFrame:
+    """The documents with lines removed that occur on ``min_sites`` distinct sites or more, such as menus and notices.
 
-    A line of more than ``max_chars`` characters may be on many sites because a whole text was copied, which
-    near-duplicate removal keeps once.  It goes only if ``min_sites`` documents that are no near copies of
-    each other hold it, as they do a licence or a legal notice.  Lines are compared without the spaces around
-    them.  The other lines, blank ones included, stay as they are and in order.
+    A line may also be on many sites because whole texts were copied, which near-duplicate removal keeps
+    once.  So a document does not count towards any line's sites if lines on that many sites make up
+    ``COPY_PERCENT`` of it.  It still loses the lines that other documents show to be shared.  The rule is
+    the same for lines of every length.  Lines are compared without the spaces around them.  The other
+    lines, blank ones included, stay as they are and in order.
 
     Returns one row per input row: ``row`` (a struct of its columns), ``text`` (what is left of it) and
     ``dropped_lines``.  A NULL text stays NULL.  A row without a site loses shared lines, but does not
@@ -81,12 +65,13 @@ def drop_shared_lines(docs: DataFrame, *, min_sites: int = 10, max_chars: int =
     """
     # A text is known by its hash: copies share one entry, and rows need no usable id.
     key = F.xxhash64("text").alias("key")
-    texts = docs.select(F.struct("*").alias("row"), F.col(text_column).cast("string").alias("text"),
-                        F.col(site_column).alias("site"))
-    short = texts.select(_lines_where(F.col("text"), lambda size: size <= max_chars).alias("text"), "site")
-    long = _shared_long_lines(texts.select(key, "site", "text"), min_sites, max_chars)
-    shared = store(shared_lines(short, min_sites, "text", "site").unionByName(long), "lines")
-    lines = texts.select(key, F.explode(F.array_distinct(_line_hashes(F.col("text")))).alias("line"))
+    texts = docs.select(F.struct("*").alias("row"), F.col(text_column).cast("string").alias("text"))
+    sized = F.transform(F.split("text", "\n"), lambda line: F.struct(
+        F.when(F.trim(line) != "", F.xxhash64(F.trim(line))).alias("line"), F.length(F.trim(line)).alias("size")))
+    pages = store(texts.where("text <> ''").select(key, F.col("row")[site_column].cast("string").alias("site"), sized.alias("lines")), "pages")
+    pages = pages.withColumn("chars", F.aggregate("lines.size", F.lit(0), lambda total, size: total + size))
+    shared = _boilerplate(pages, min_sites)
+    lines = pages.select("key", F.explode(F.array_distinct("lines.line")).alias("line"))
     dropped = store(join_stored(lines.distinct(), shared, "line", "inner").groupBy("key").agg(
         F.collect_list("line").alias("dropped")), "dropped")
     found = join_stored(texts.select("row", "text", key), dropped, "key", "left")

@@ -1,3 +1,5 @@
+import pytest
+
 from strata.llm.line_spread import drop_shared_lines
 from strata.llm.passages import drop_repeated_passages
 
@@ -38,8 +40,8 @@ def test_passages_within_sentences_and_short_copies_go(spark):
 
 
 def test_lines_on_many_sites_go(spark):
-    menu, near, long = "Home | About", "Seen on nine sites", "word " * 60
-    rows = [(k, f"own {k}\n {menu} \n\n{long}" + (f"\n{near}" if k < 9 else ""), f"site{k}") for k in range(12)]
+    menu, near = "Home | About", "Seen on nine sites"
+    rows = [(k, f"own {k}\n {menu} \n\n" + f"word{k} " * 60 + (f"\n{near}" if k < 9 else ""), f"site{k}") for k in range(12)]
     rows += [(20, menu, None), (21, None, "site1"), (22, "", "site1"), (23, near, "site3"), (24, menu, "site1")]
     docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, source string, dropped_lines string")
     got = {r.row.doc_id: (r.text, r.dropped_lines) for r in drop_shared_lines(docs.repartition(4), min_sites=10).collect()}
@@ -59,8 +61,20 @@ def test_long_notices_go_but_copied_texts_stay(spark):
     assert got == {text: text.removesuffix("\n" + notice) for text, _ in rows}
 
 
+@pytest.mark.parametrize("chars", [20, 190, 210, 5_000])
+def test_lines_of_every_length_fare_alike(spark, chars):
+    line = ("shared words " * chars)[:chars - 1] + "."
+    own = {k: "".join(f"own{k}x{n} " for n in range(chars // 10 + 1)) for k in range(12)}
+    rows = [(f"{own[k]}\n{line}", f"site{k}") for k in range(12)] + [(line, "site1")]
+    got = drop_shared_lines(spark.createDataFrame(rows, "text string, source string")).collect()
+    assert sorted(r.text for r in got) == sorted([*own.values(), ""])
+    mostly = [(f"{k}\n{line}", f"site{k}") for k in range(100, 112)]
+    got = drop_shared_lines(spark.createDataFrame(mostly, "text string, source string")).collect()
+    assert sorted(r.text for r in got) == [text for text, _ in mostly]
+
+
 def test_counts_near_the_threshold_are_exact(spark):
-    rows = [(f"line {n}", f"site{k}") for n in range(95, 106) for k in range(n)]
+    rows = [(f"line {n}\nown text of page {k}", f"site{k}") for n in range(95, 106) for k in range(n)]
     docs = spark.createDataFrame([(t, s) for t, s in rows], "text string, source string")
-    dropped = {r.row.text for r in drop_shared_lines(docs, min_sites=100).collect() if r.dropped_lines}
-    assert dropped == {f"line {n}" for n in range(100, 106)}
+    own = drop_shared_lines(docs, min_sites=100).where("dropped_lines > 0").collect()
+    assert {r.row.text.split("\n")[0] for r in own} == {f"line {n}" for n in range(100, 106)}
