@@ -15,7 +15,7 @@ from strata.llm.words import Words, mix, word_slices
 
 # Bytes of text whose phrases meet in one summary, phrases that a task gathers before it sends them there,
 # and bits of the filter that the summaries' survivors make up together, whatever the corpus holds.
-SUMMARY_BYTES = 1 << 25
+SUMMARY_BYTES = 1 << 24
 GATHERED = 1 << 22
 FILTER_BITS = 1 << 27
 
