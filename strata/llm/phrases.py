@@ -181,7 +181,7 @@ def frequent_phrases(docs: DataFrame, times: int, longest: int, text_column: str
     bits = max(8, FILTER_BITS // summaries // 8 * 8)
     counted = texts.mapInArrow(_counted(longest, summaries), "summary long, mass long, keys binary, counts binary")
     filled = np.zeros(summaries * bits // 8, np.uint8)
-    for row in counted.groupBy("summary").applyInArrow(_survivors(times, bits), "summary long, bits binary").toLocalIterator():
+    for row in counted.groupBy("summary").applyInArrow(_survivors(times, bits), "summary long, bits binary").collect():
         filled[row.summary * bits // 8: (row.summary + 1) * bits // 8] = np.frombuffer(row.bits, np.uint8)
     exact = texts.mapInArrow(_exact(longest, summaries, bits, filled), "language string, size int, phrase string, n long")
     return store(exact.groupBy("language", "size", "phrase").agg(F.sum("n").alias("n")).where(f"size = 0 OR n >= {times}"), "phrases")
