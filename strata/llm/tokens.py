@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 # The split pattern that byte-level BPE vocabularies of this family were trained with.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,6 +35,7 @@ class Encoder:
     """Encodes texts to ids; the strings of special tokens in a text become those tokens."""
 
     def __init__(self, definition: str):
+        self.definition, self.patient = definition, None
         spec = json.loads(definition)
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         byte = _byte_of_character()
@@ -41,4 +43,9 @@ class Encoder:
         self.encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, allowed_special="all")
+        try:
+            return self.encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # The split pattern's engine gives up on runs of nearly a million spaces.  This one is slower, but doesn't.
+            self.patient = self.patient or Tokenizer.from_str(self.definition)
+            return np.array(self.patient.encode(text, add_special_tokens=False).ids, np.uint32)

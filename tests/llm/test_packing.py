@@ -12,7 +12,7 @@ def test_pieces_restore_every_document_without_padding(spark, monkeypatch):
     monkeypatch.setattr("strata.llm.packing.GATHERED_TOKENS", 6_000)
     rng = random.Random(3)
     texts = [" ".join(rng.choices(["apple", "réseau", "9", "\n", " ", "don't", "xyzzyq"], k=rng.choice([0, 3, 60, 400, 4000]))) for _ in range(80)]
-    texts += [None, "", "a <|endoftext|> b", "  ", "same", "same"]
+    texts += [None, "", "a <|endoftext|> b", "  ", "same", "same", "a" + " " * 1_000_000 + "b"]
     docs = spark.createDataFrame([(k, t, "clash") for k, t in enumerate(texts)], "doc_id long, text string, start string")
     rows = pack_documents(docs.repartition(3), tokenizer_file()).collect()
     tokenizer = Tokenizer.from_file(tokenizer_file())
