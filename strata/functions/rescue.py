@@ -4,7 +4,8 @@ The rescue column is NULL for a clean row.  Otherwise it is a JSON object with k
 ascending, mapping to the raw text of
 
 * every declared field whose non-NULL text failed its type,
-* every field or cell the declared schema does not know (``_extra``), and
+* every field or cell the declared schema does not know (``_extra``; JSON fields by their JSON text,
+  so a string keeps its quotes), and
 * ``_corrupt_record`` holding the whole line when the line could not be parsed at all.
 """
 

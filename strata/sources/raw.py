@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.once import select_once
-from strata.functions.parse import csv_cells, is_csv_line, json_object
+from strata.functions.parse import csv_cells, is_csv_line, json_members, json_texts, parse_json
 from strata.functions.rescue import CORRUPT, EXTRA
 
 
@@ -22,17 +22,15 @@ from strata.functions.rescue import CORRUPT, EXTRA
 def json_raw(lines: DataFrame, line_col: str, schema: T.StructType, keep: list[str]) -> DataFrame:
     """Raw feed of JSON lines: declared members, other members, and the line when unparseable.
 
-    The line is parsed once into a map; every field is then a lookup in that map.
+    The line is parsed once; every field is then a lookup in the map of its members.
     """
-    parsed = select_once(lines, F.col(line_col).alias("__line"), json_object(F.col(line_col)).alias("__members"),
-                         *[F.col(c) for c in keep])
+    names, kept = [f.name for f in schema.fields], [F.col(c) for c in keep]
+    parsed = select_once(lines, F.col(line_col).alias("__line"), parse_json(F.col(line_col)).alias("__parsed"), *kept)
+    read = select_once(parsed, "__line", json_members(F.col("__parsed")).alias("__members"),
+                       json_texts(F.col("__parsed"), names).alias(EXTRA), *kept)
     members = F.col("__members")
-    declared = F.array(*[F.lit(f.name) for f in schema.fields])
-    return parsed.select(
-        *[members[f.name].alias(f.name) for f in schema.fields],
-        F.map_filter(members, lambda k, v: ~F.array_contains(declared, k)).alias(EXTRA),
-        F.when(members.isNull(), F.col("__line")).alias(CORRUPT),
-        *[F.col(c) for c in keep])
+    return read.select(*[members[name].alias(name) for name in names], EXTRA,
+                       F.when(members.isNull(), F.col("__line")).alias(CORRUPT), *kept)
 
 
 def json_records(records: DataFrame, schema: T.StructType, extra_col: str, line_col: str,
@@ -43,7 +41,7 @@ def json_records(records: DataFrame, schema: T.StructType, extra_col: str, line_
     line when it was not a JSON object (then every field is NULL).
     """
     cols = [F.col(f.name).cast("string").alias(f.name) for f in schema.fields]
-    cols.append(json_object(F.col(extra_col)).alias(EXTRA))
+    cols.append(json_texts(parse_json(F.col(extra_col)), []).alias(EXTRA))
     cols.append(F.col(line_col).alias(CORRUPT))
     return records.select(*cols, *[F.col(c) for c in keep])
 

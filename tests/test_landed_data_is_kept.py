@@ -13,6 +13,9 @@ from strata.sources.landing import FILE, read_headed_csv, read_json_lines
 from strata.streaming import flows
 
 
+EARLY = '{"b":"\\"early\\""}'
+
+
 def write(path, text, days_old=0):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8") as f:
@@ -30,10 +33,10 @@ def load(spark, lake, folder, ddl, cluster_by=None):
 def test_old_files_and_new_columns_reach_the_table(spark, scratch):
     lake = Lakehouse(spark, f"{scratch}/lake", "a")
     write(f"{scratch}/in/1.json", '{"a": "x", "b": "early"}\n')
-    assert [tuple(r) for r in load(spark, lake, f"{scratch}/in", "a: string").collect()] == [("x", '{"b":"early"}')]
+    assert [tuple(r) for r in load(spark, lake, f"{scratch}/in", "a: string").collect()] == [("x", EARLY)]
     write(f"{scratch}/in/2.json", '{"a": "y", "b": "late"}\n', days_old=400)
     got = load(spark, lake, f"{scratch}/in", "a: string, b: string").select("a", "b", "_rescued_data").collect()
-    assert sorted(map(tuple, got)) == [("x", None, '{"b":"early"}'), ("y", "late", None)]
+    assert sorted(map(tuple, got)) == [("x", None, EARLY), ("y", "late", None)]
     with pytest.raises(ValueError, match="another type"):
         load(spark, lake, f"{scratch}/in", "a: int")
 

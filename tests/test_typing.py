@@ -66,6 +66,28 @@ def test_rescue_of_json_lines(spark):
     assert "_corrupt_record" in out[4]["_rescued_data"]
 
 
+def test_json_values_are_kept_as_landed(spark):
+    """Numbers keep their digits, strings of unknown fields their quotes; files and record tables agree."""
+    extra = {"channel": '"app"', "tip": "1.50", "big": "99999999999.50", "e": "1e3", "neg": "-0.10", "flag": "true",
+             "nested": '{"a":[1.0,"2.0",{"b":"-3 \\"x\\" 4"}]}', "text": '"a: 5, \\\\"', "empty": '""'}
+    text = "{" + ", ".join(f'"{k}" : {v}' for k, v in extra.items()) + ', "gone": null}'
+    line = '{"order_id": 12.50, "order_amount": 1e3, ' + text[1:]
+    out = apply_schema(json_raw(spark.createDataFrame([(line,)], "line string"), "line", feeds.orders_schema(), []), feeds.orders_schema()).first()
+    assert (out.order_id, out.order_amount) == ("12.50", None)
+    assert json.loads(out._rescued_data) == {**extra, "order_amount": "1e3"}
+    record = spark.createDataFrame([(1, "12.50", "1e3", text)], "file_id long, order_id string, order_amount string, extra_fields string")
+    record = record.select("*", *[F.lit(None).cast("string").alias(c) for c in [*feeds.ORDER_COLUMNS, "raw_line"] if c not in record.columns])
+    assert feeds.typed_orders(record).first()._rescued_data == out._rescued_data
+
+
+def test_only_json_objects_are_parsed_and_long_ones_too(spark):
+    many = '{"a":"' + "\\\\n" * 50_000 + '","b":[' + '"x",' * 50_000 + "7]}"
+    lines = ['{"a":01}', '{"a":1.}', '{"a":-}', '{"a":1}{"b":2}', "5", many]
+    out = json_raw(spark.createDataFrame([(x,) for x in lines], "line string"), "line", parse_schema("a: string"), []).collect()
+    assert [r["_corrupt"] is None for r in out] == [False] * 5 + [True]
+    assert out[5]["_extra"]["b"].endswith('"x",7]')
+
+
 def test_typed_orders_from_records_match_schema(spark):
     rows = [(1, "ORD_1", "CUST_1", "2024-01-05", "10.005", "pending", "card", "", "2024-01-05T01:02:03Z",
              '{"coupon":"X"}', None),
@@ -77,5 +99,5 @@ def test_typed_orders_from_records_match_schema(spark):
     out = feeds.typed_orders(rec).collect()
     assert out[0]["order_amount"] == Decimal("10.01")
     assert out[0]["shipping_address"] == ""  # empty text is present for strings
-    assert out[0]["_rescued_data"] == '{"coupon":"X"}'
+    assert out[0]["_rescued_data"] == '{"coupon":"\\"X\\""}'
     assert out[1]["_rescued_data"] == json.dumps({"_corrupt_record": '{"order_id":"ORD_2","cu'}, separators=(",", ":"))
