@@ -145,12 +145,12 @@ class Runner:
         source = self.lake.read_stream(spec.source_database, spec.source_table)
         if spec.cdc:
             plan = self.silver_plan(spec, source, hook)
-            payload = spec.cdc.payload_of(plan)
-            target = CdcTable(self.lake, spec.database, spec.table, spec.cdc, payload)
+            target = self.cdc_table(spec, plan)
             res = flows.run_foreach_batch(plan, target.apply_batch,
                                           self.lake.checkpoint(spec.database, spec.table), spec.table)
             if res.batches or not self.lake.exists(spec.database, spec.table):
-                self._ensure_cdc_target(target, plan, payload)
+                target.create_if_missing(plan.schema)
+                target.register_view()
             report.skipped[spec.data_flow_id] = int(res.metrics.get(f"cdc_{spec.data_flow_id}", {}).get("skipped", 0))
         else:
             plan = self.silver_plan(spec, source, hook, list(spec.cluster_by))
@@ -161,17 +161,9 @@ class Runner:
         report.metrics.extend((spec.data_flow_id, "silver", *m) for m in ex.metrics_rows(observed, spec.rules))
         return report
 
-    def _ensure_cdc_target(self, target: CdcTable, plan: DataFrame, payload: list[str]) -> None:
-        if not target.written():
-            # No change has arrived yet: an empty target with the right columns.
-            fields = [f for f in plan.schema.fields if f.name in (*target.spec.keys, *payload)]
-            if target.spec.scd_type != "1":
-                seq = plan.schema[target.spec.sequence_by].dataType
-                fields += [T.StructField("valid_from", seq), T.StructField("valid_to", seq)]
-            schema = T.StructType(fields + [T.StructField("_tombstone", T.BooleanType()),
-                                            T.StructField("_bucket", T.IntegerType())])
-            self.spark.createDataFrame([], schema).write.mode("overwrite").partitionBy("_bucket").parquet(target.path)
-        target.register_view()
+    def cdc_table(self, spec: SilverSpec, plan: DataFrame) -> CdcTable:
+        """The change-captured table of a silver flow; ``plan`` gives the rows' columns."""
+        return CdcTable(self.lake, spec.database, spec.table, spec.cdc, spec.cdc.payload_of(plan), list(spec.cluster_by))
 
     # Groups -----------------------------------------------------------------------------------
     def specs(self, group: str | None = None, flow_ids: list[str] | None = None):

@@ -112,6 +112,11 @@ class Lakehouse:
         if new:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({new})")
 
+    def record_cluster_columns(self, view_database: str, view: str, columns: list[str]) -> None:
+        """Record the columns by which the files behind a view are laid out."""
+        self.spark.sql(f"ALTER VIEW {self.name(view_database, view)} SET TBLPROPERTIES "
+                       f"('strata.cluster_by' = {_sql_text(','.join(columns))})")
+
     def cluster_columns(self, database: str, table: str) -> list[str]:
         """Cluster columns recorded for a table."""
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(database, table)}").collect()

@@ -104,7 +104,7 @@ def test_intervals_never_overlap_and_open_rows_equal_current(spark):
 def test_incremental_table_converges_in_any_batch_order_and_on_retry(spark, scratch):
     for order, label in (((BATCH1, BATCH2), "fwd"), ((BATCH2, BATCH1), "rev")):
         lake = Lakehouse(spark, f"{scratch}/{label}", catalog=label)
-        table = CdcTable(lake, "refined", "items", SPEC, ["v"], buckets=4)
+        table = CdcTable(lake, "refined", "items", SPEC, ["v"])
         for batch_id, batch in enumerate(order):
             table.apply_batch(spark.createDataFrame(batch, SCHEMA), batch_id)
         table.apply_batch(spark.createDataFrame(order[-1], SCHEMA), len(order) - 1)  # a retried batch
@@ -115,7 +115,7 @@ def test_incremental_table_converges_in_any_batch_order_and_on_retry(spark, scra
 def test_scd1_table_drops_deleted_keys_even_when_a_bucket_empties(spark, scratch):
     spec = cdc.CdcSpec(("id",), "seq", "state = 'D'", ("state",), scd_type="1")
     lake = Lakehouse(spark, scratch, catalog="s1")
-    table = CdcTable(lake, "refined", "current", spec, ["v"], buckets=2)
+    table = CdcTable(lake, "refined", "current", spec, ["v"])
     table.apply_batch(spark.createDataFrame([("a", 1, "x", "A"), ("b", 1, "y", "A")], SCHEMA), 0)
     table.apply_batch(spark.createDataFrame([("a", 2, None, "D"), ("b", 2, None, "D")], SCHEMA), 1)
     assert table.read().count() == 0
