@@ -6,7 +6,9 @@ the landing root the flows' source paths are relative to, and a :class:`Lakehous
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata import feeds, session
@@ -57,7 +59,7 @@ def ingest_feed(spark: SparkSession, lake: Lakehouse, folder: str, source_format
 def bronze_load(spark: SparkSession, folder: str, landing_root: str, lake: Lakehouse, group: str,
                 env: str = "prod", **runner_kw) -> Runner:
     onboard_group(spark, folder, lake, group, env)
-    r = Runner(spark, lake, landing_root, **runner_kw)
+    r = Runner(spark, lake, landing_root, env=env, **runner_kw)
     r.load_bronze(group)
     return r
 
@@ -65,7 +67,7 @@ def bronze_load(spark: SparkSession, folder: str, landing_root: str, lake: Lakeh
 def bronze_silver_load(spark: SparkSession, folder: str, landing_root: str, lake: Lakehouse, group: str,
                        env: str = "prod", hooks=None, **runner_kw) -> Runner:
     onboard_group(spark, folder, lake, group, env)
-    r = Runner(spark, lake, landing_root, **runner_kw)
+    r = Runner(spark, lake, landing_root, env=env, **runner_kw)
     r.load_bronze_silver(group, hooks)
     return r
 
@@ -180,6 +182,24 @@ def load_group_tables(spark: SparkSession, folder: str, landing_root: str, lake:
     return spark.createDataFrame(sorted(set(rows)), "database string, table_name string, row_count bigint")
 
 
+def history_layout(runner: Runner, flow_ids: list[str]) -> DataFrame:
+    """Per change-captured table and value of its first cluster column: versions, files that hold them, and runs.
+
+    A run is an unbroken stretch of rows with the value, in stored order; with as many runs as files, a
+    reader of one value skips everything else.
+    """
+    reports = []
+    for spec in runner.specs(flow_ids=flow_ids)[1]:
+        table = runner.cdc_table(spec, runner.silver_rows(spec, runner.lake.read(spec.source_database, spec.source_table)))
+        rows = table.stored_rows().select(F.col(f"`{spec.cluster_by[0]}`").cast("string").alias("cluster_value"), "file", "position")
+        before = F.lag(F.struct("cluster_value")).over(Window.partitionBy("file").orderBy("position"))
+        rows = rows.withColumn("starts", before.isNull() | ~before["cluster_value"].eqNullSafe(F.col("cluster_value")))
+        reports.append(rows.groupBy("cluster_value", "file").agg(F.count("*").alias("versions"), F.count_if("starts").alias("runs"))
+                       .groupBy("cluster_value").agg(F.sum("versions").alias("versions"), F.count("*").alias("files"), F.sum("runs").alias("runs"))
+                       .select(F.lit(spec.table).alias("table_name"), "cluster_value", "versions", "files", "runs"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def cdc_table_by_file(spark: SparkSession, lake: Lakehouse, folder: str, source_format: str, ddl: str,
                       database: str, table: str, spec, payload: list[str],
                       rules: ex.RuleSet | None = None) -> CdcTable:

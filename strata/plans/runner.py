@@ -50,26 +50,30 @@ class LoadReport:
 
 def lineage(df: DataFrame, metadata_column: str | None,
             extra_columns: dict[str, str] | None = None) -> DataFrame:
-    """Replace the scan's file struct by ``file_name`` and, if named, the file metadata struct."""
+    """Replace the scan's file struct by ``file_name``, the file metadata struct if named, and columns of its own.
+
+    ``extra_columns`` maps names to SQL expressions over ``_metadata``.
+    """
     out = df.withColumn("file_name", F.col(FILE)["file_name"])
     if metadata_column:
         out = out.withColumn(metadata_column, F.col(FILE))
     for name, expr in (extra_columns or {}).items():
-        out = out.withColumn(name, F.expr(expr))
+        out = out.withColumn("_metadata", F.col(FILE)).withColumn(name, F.expr(expr)).drop("_metadata")
     return out.drop(FILE)
 
 
 class Runner:
-    """Runs the flows of the spec tables in ``spec_database`` against one landing root."""
+    """Runs the flows of one environment in the spec tables of ``spec_database`` against one landing root."""
 
     def __init__(self, spark: SparkSession, lake: Lakehouse, landing_root: str, spec_database: str = "meta",
-                 max_files_per_trigger: int | None = None):
+                 max_files_per_trigger: int | None = None, env: str = "prod"):
         self.spark = session.prepare(spark)
         flows.ensure_spark_streaming_defaults(spark)
         self.lake = lake
         self.landing_root = landing_root.rstrip("/")
         self.spec_database = spec_database
         self.max_files_per_trigger = max_files_per_trigger
+        self.env = env
 
     # Bronze -----------------------------------------------------------------------------------
     def source(self, spec: BronzeSpec, stream: bool = True) -> DataFrame:
@@ -77,7 +81,7 @@ class Runner:
         folder = self.landing_root + "/" + spec.source_path.lstrip("/")
         typed = read_landing(self.spark, folder, spec.source_format, schema, spec.rescue_column, stream,
                              self.max_files_per_trigger)
-        return lineage(typed, spec.metadata_column)
+        return lineage(typed, spec.metadata_column, dict(spec.lineage_columns))
 
     def bronze_table(self, spec: BronzeSpec, source: DataFrame, rules: ex.RuleSet | None = None,
                      stream: bool = True) -> DataFrame:
@@ -96,6 +100,8 @@ class Runner:
         report = report or LoadReport()
         rules = rules or spec.rules
         source = self.source(spec)
+        for table in {spec.table, spec.quarantine_table} - {None}:
+            source = self.lake.without_withdrawn(source, spec.database, table)
         main_metrics = None
         if spec.table and (rules.has_target_rules() or not rules.rules):
             plan = self.bronze_table(spec, source, rules)
@@ -165,9 +171,39 @@ class Runner:
         """The change-captured table of a silver flow; ``plan`` gives the rows' columns."""
         return CdcTable(self.lake, spec.database, spec.table, spec.cdc, spec.cdc.payload_of(plan), list(spec.cluster_by))
 
+    # Corrections ------------------------------------------------------------------------------
+    def silver_rows(self, spec: SilverSpec, bronze: DataFrame, hook: Hook | None = None) -> DataFrame:
+        """The silver rows of stored bronze rows: selects and filters, hook, rules."""
+        rows = spec.transformation.apply(bronze)
+        return ex.expect_or_drop(ex.expect_fail(hook(rows, spec) if hook else rows, spec.rules), spec.rules)
+
+    def withdraw_file(self, flow_id: str, file_name: str, hook: Hook | None = None) -> None:
+        """Take back a landed file: its rows leave bronze and quarantine, and silver histories are corrected.
+
+        Silver keys that the file's rows touch are worked out again from the rows that stay in bronze, so a
+        change that another file brought too keeps its effect.  The cost follows those keys.  A withdrawn
+        file stays out of later loads; withdrawing it again changes nothing.  Silver tables that only append
+        have no record of files, so a flow that feeds one is refused before anything is changed.
+        """
+        spec = next(iter(self.specs(flow_ids=[flow_id])[0]))
+        fed = [s for s in self.specs()[1] if s.source_table and (s.source_database, s.source_table) == (spec.database, spec.table)
+               and self.lake.exists(s.database, s.table)]
+        if appended := [s.table for s in fed if not s.cdc]:
+            raise ValueError(f"{file_name} can't be withdrawn from tables without change capture: {appended}")
+        for table in (spec.table, spec.quarantine_table):
+            if table and self.lake.exists(spec.database, table):
+                self.lake.withdraw_file(spec.database, table, file_name)
+        for silver in fed:
+            landed = self.lake.read(spec.database, self.lake.stored(spec.database, spec.table))
+            gone = self.silver_rows(silver, landed.where(F.col("file_name") == file_name), hook)
+            left = self.silver_rows(silver, self.lake.read(spec.database, spec.table), hook)
+            target = self.cdc_table(silver, left)
+            target.replace_keys(gone.where(" AND ".join(f"`{k}` IS NOT NULL" for k in silver.cdc.keys)), left)
+            target.register_view()
+
     # Groups -----------------------------------------------------------------------------------
     def specs(self, group: str | None = None, flow_ids: list[str] | None = None):
-        return load_specs(self.lake, self.spec_database, group, flow_ids)
+        return load_specs(self.lake, self.spec_database, group, flow_ids, self.env)
 
     def load_bronze(self, group: str | None = None, flow_ids: list[str] | None = None) -> LoadReport:
         report = LoadReport()
@@ -202,15 +238,15 @@ class Runner:
             return
         run = uuid.uuid4().hex
         rows = self.spark.createDataFrame(
-            [(*m, run) for m in report.metrics], "data_flow_id string, layer string, rule_name string, action string, "
-                            "passed bigint, failed bigint, run string")
+            [(*m, run, self.env) for m in report.metrics], "data_flow_id string, layer string, rule_name string, action string, "
+                            "passed bigint, failed bigint, run string, env string")
         self.lake.ensure_database(self.spec_database)
         rows.write.mode("append").option("path", self.lake.table_path(self.spec_database, METRICS_TABLE)) \
             .saveAsTable(f"{self.lake.database(self.spec_database)}.{METRICS_TABLE}")
 
     def metrics(self) -> DataFrame:
         """Rows passed and failed per flow, layer and rule, over all runs so far."""
-        per_run = self.lake.read(self.spec_database, METRICS_TABLE)
+        per_run = self.lake.read(self.spec_database, METRICS_TABLE).where(F.col("env") == self.env)
         return per_run.groupBy("data_flow_id", "layer", "rule_name", "action").agg(
             F.sum("passed").alias("passed"), F.sum("failed").alias("failed"))
 

@@ -27,6 +27,7 @@ from strata.sinks.lakehouse import Lakehouse
 
 BRONZE_SPEC_TABLE = "bronze_dataflowspec"
 SILVER_SPEC_TABLE = "silver_dataflowspec"
+LINEAGE = "array<struct<name: string, expression: string>>"
 SUMMARY_COLUMNS = ["data_flow_id", "layer", "data_flow_group", "feed", "target_database", "target_table",
                    "rule_count", "select_exp", "where_clause", "version", "import_author"]
 
@@ -80,11 +81,12 @@ def build_specs(flows: DataFrame, rule_sets: DataFrame, transforms: DataFrame, e
     rules = _rules_by_set(rule_sets)
     stamp = [F.coalesce(F.lit(version), F.col("spec_version")).alias("version"),
              F.coalesce(F.lit(author), F.col("import_author")).alias("import_author")]
+    lineage = F.col("f.lineage_columns") if "lineage_columns" in flows.columns else F.lit(None).cast(LINEAGE)
     b = flows.alias("f").join(rules.alias("r"), F.col("f.bronze_rule_set") == F.col("r.rule_set"), "left")
     bronze = b.select(
         "f.data_flow_id", F.lit("bronze").alias("layer"), "f.data_flow_group", "f.feed", "f.source_system",
         "f.source_format", F.col(f"f.source_path_{env}").alias("source_path"), "f.schema_ddl",
-        "f.rescue_column", "f.header", "f.metadata_column",
+        "f.rescue_column", "f.header", "f.metadata_column", lineage.alias("lineage_columns"),
         F.col(f"f.bronze_database_{env}").alias("target_database"),
         F.col("f.bronze_table").alias("target_table"), F.col("f.bronze_comment").alias("table_comment"),
         F.col("f.bronze_cluster_by").alias("cluster_by"), F.col("f.bronze_rule_set").alias("rule_set"),
@@ -134,7 +136,7 @@ def onboard(spark: SparkSession, lake: Lakehouse, flows: DataFrame, rule_sets: D
         if not overwrite and lake.exists(database, table):
             current = lake.read(database, table)
             kept = current.join(rows.select("data_flow_id", "env"), ["data_flow_id", "env"], "left_anti").select(current.columns)
-            rows = kept.unionByName(rows)
+            rows = kept.unionByName(rows, allowMissingColumns=True)
         _stage_and_replace(lake, database, table, rows)
 
 
@@ -145,6 +147,25 @@ def spec_summary(lake: Lakehouse, database: str = "meta") -> DataFrame:
     return b.unionByName(s)
 
 
+def spec_details(lake: Lakehouse, database: str = "meta") -> DataFrame:
+    """One row per environment, flow and layer: where it reads and writes, and what it does on the way.
+
+    Declared fields and lineage columns are named in order; both are NULL for silver, as is the source path.
+    """
+    fields = F.regexp_extract_all("schema_ddl", F.lit(r"(?:^|,)\s*`?([^`:,()]+?)`?\s*:"), 1)
+    lineage = F.coalesce(F.transform("lineage_columns", lambda c: c["name"]), F.array().cast("array<string>"))
+    rules = F.transform(F.coalesce("rules", F.array().cast("array<struct<action: string, rule_name: string, predicate: string>>")),
+                        lambda r: F.concat(r["action"], F.lit(":"), r["rule_name"]))
+    shared = [F.col("env").alias("environment"), "data_flow_id", "layer", "target_database", "target_table"]
+    done = [F.array_sort(rules).alias("rules"), "select_exp", "where_clause"]
+    bronze = lake.read(database, BRONZE_SPEC_TABLE).select(
+        *shared, "source_path", fields.alias("source_fields"), lineage.alias("lineage_columns"), *done)
+    silver = lake.read(database, SILVER_SPEC_TABLE).select(
+        *shared, F.lit(None).cast("string").alias("source_path"), *[F.lit(None).cast("array<string>").alias(c)
+                                                                   for c in ("source_fields", "lineage_columns")], *done)
+    return bronze.unionByName(silver)
+
+
 # Spec rows as objects for the runner ------------------------------------------------------------
 def _rule_set(row) -> RuleSet:
     rules = tuple(Rule(r["action"], r["rule_name"], r["predicate"]) for r in (row.rules or []))
@@ -168,13 +189,15 @@ class BronzeSpec:
     rules: RuleSet
     quarantine_table: str | None
     quarantine_cluster_by: tuple[str, ...]
+    lineage_columns: tuple[tuple[str, str], ...] = ()
 
     @classmethod
     def from_row(cls, row) -> "BronzeSpec":
         return cls(row.data_flow_id, row.data_flow_group, row.feed, row.source_format, row.source_path,
                    row.schema_ddl, row.rescue_column, row.metadata_column, row.target_database,
                    row.target_table, row.table_comment, tuple(row.cluster_by or ()), _rule_set(row),
-                   row.quarantine_table, tuple(row.quarantine_cluster_by or ()))
+                   row.quarantine_table, tuple(row.quarantine_cluster_by or ()),
+                   tuple((c.name, c.expression) for c in row.lineage_columns or ()))
 
 
 @dataclass(frozen=True)
@@ -205,11 +228,11 @@ class SilverSpec:
 
 
 def load_specs(lake: Lakehouse, database: str = "meta", group: str | None = None,
-               flow_ids: list[str] | None = None) -> tuple[list[BronzeSpec], list[SilverSpec]]:
-    """Spec rows of one group (or all), as objects; spec tables are metadata, so collected."""
+               flow_ids: list[str] | None = None, env: str = "prod") -> tuple[list[BronzeSpec], list[SilverSpec]]:
+    """Spec rows of one environment and group (or all groups), as objects; spec tables are metadata, so collected."""
     out = []
     for table, kind in ((BRONZE_SPEC_TABLE, BronzeSpec), (SILVER_SPEC_TABLE, SilverSpec)):
-        df = lake.read(database, table)
+        df = lake.read(database, table).where(F.col("env") == env)
         if group:
             df = df.where(F.col("data_flow_group") == group)
         if flow_ids:

@@ -30,6 +30,10 @@ def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+LANDED = "__landed"
+WITHDRAWN = "__withdrawn"
+
+
 class Lakehouse:
     """Tables and checkpoints of one deployment under ``root`` (a folder shared by the cluster)."""
 
@@ -83,7 +87,9 @@ class Lakehouse:
         self.ensure_database(database)
         name = self.name(database, table)
         if self.exists(database, table):
-            self._widen(name, schema)
+            self._widen(self.name(database, self.stored(database, table)), schema)
+            if self.stored(database, table) != table:
+                self._hide_withdrawn(database, table)
             return name
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet"]
@@ -119,7 +125,7 @@ class Lakehouse:
 
     def cluster_columns(self, database: str, table: str) -> list[str]:
         """Cluster columns recorded for a table."""
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(database, table)}").collect()
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(database, self.stored(database, table))}").collect()
         props = {r.key: r.value for r in rows}
         if "strata.cluster_by" in props:
             return props["strata.cluster_by"].split(",")
@@ -136,7 +142,38 @@ class Lakehouse:
         return self.spark.read.table(self.name(database, table))
 
     def read_stream(self, database: str, table: str) -> DataFrame:
-        return self.spark.readStream.table(self.name(database, table))
+        """Rows appended to a table, without those of withdrawn files."""
+        rows = self.spark.readStream.table(self.name(database, self.stored(database, table)))
+        return self.without_withdrawn(rows, database, table)
+
+    # Withdrawn files --------------------------------------------------------------------------
+    # A streamed table's files are listed in the log of its stream and can't be rewritten.  So the table goes on
+    # under another name, and its own name becomes a view without the rows of withdrawn files.
+    def stored(self, database: str, table: str) -> str:
+        """The name under which a table's rows are stored: its own, until a file is withdrawn from it."""
+        return table + LANDED if self.exists(database, table + LANDED) else table
+
+    def withdraw_file(self, database: str, table: str, file_name: str) -> None:
+        """Take the rows with this ``file_name`` out of a table, now and whenever the file is loaded again."""
+        if not self.exists(database, table + WITHDRAWN):
+            self.create_table(database, table + WITHDRAWN, T.StructType([T.StructField("file_name", T.StringType())]))
+        known = self.read(database, table + WITHDRAWN)
+        if known.where(known.file_name == file_name).isEmpty():
+            self.spark.createDataFrame([(file_name,)], "file_name string").write.insertInto(self.name(database, table + WITHDRAWN))
+        if self.stored(database, table) == table:
+            self.spark.sql(f"ALTER TABLE {self.name(database, table)} RENAME TO {self.name(database, table + LANDED)}")
+        self._hide_withdrawn(database, table)
+
+    def _hide_withdrawn(self, database: str, table: str) -> None:
+        landed, gone = self.name(database, table + LANDED), self.name(database, table + WITHDRAWN)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(database, table)} AS "
+                       f"SELECT r.* FROM {landed} AS r LEFT ANTI JOIN {gone} AS g ON r.file_name = g.file_name")
+
+    def without_withdrawn(self, rows: DataFrame, database: str, table: str) -> DataFrame:
+        """``rows`` (with a ``file_name``) without those of files withdrawn from the table."""
+        if not self.exists(database, table + WITHDRAWN):
+            return rows
+        return rows.join(self.read(database, table + WITHDRAWN), "file_name", "left_anti").select(rows.columns)
 
     def tables(self, database: str) -> list[str]:
         db = self.database(database)

@@ -46,12 +46,22 @@ def cluster_layout(df: DataFrame, cluster_by: list[str] | None, partitions: int
     if not cluster_by:
         return df
     spark = df.sparkSession
+    if df.isStreaming:
+        check_append(df)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tie = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     columns = [F.col(f"`{c}`") for c in cluster_by]
     return df.repartitionByRange(n, *columns, tie).sortWithinPartitions(*columns)
 
 
+def check_append(df: DataFrame) -> None:
+    """Have Spark refuse a stream that can't be appended row by row, such as one that ranks rows per key."""
+    jvm = df.sparkSession._jvm
+    mode = jvm.org.apache.spark.sql.streaming.OutputMode.Append()
+    jvm.org.apache.spark.sql.catalyst.analysis.UnsupportedOperationChecker.checkForStreaming(
+        df._jdf.queryExecution().analyzed(), mode)
+
+
 def start_append(df: DataFrame, lake: Lakehouse, database: str, table: str, flow: str = "main",
                  available_now: bool = True, partition_by: list[str] | None = None) -> StreamingQuery:
     """Start appending a stream to an existing table through the exactly-once file sink."""
@@ -60,12 +70,16 @@ def start_append(df: DataFrame, lake: Lakehouse, database: str, table: str, flow
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
-    # Spark refuses every sort of a stream unless told not to check; ours stay within a partition.
+    target = f"{lake.database(database)}.{lake.stored(database, table)}"
+    if not lake.cluster_columns(database, table):
+        return writer.toTable(target)
+    # Spark refuses every sort of a stream unless told not to check.  The layout's sort stays within a partition,
+    # and the plan below it was checked when it was added.
     conf = df.sparkSession.conf
     checked = conf.get(OPERATION_CHECK)
     conf.set(OPERATION_CHECK, "false")
     try:
-        return writer.toTable(f"{lake.database(database)}.{table}")
+        return writer.toTable(target)
     finally:
         conf.set(OPERATION_CHECK, checked)
 
