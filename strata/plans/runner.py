@@ -1,7 +1,8 @@
 """Spec-driven loads: landing files to bronze (with quarantine), bronze to silver.
 
-For each bronze flow the runner opens the landing folder as a stream (declared schema, rescue
-column, file lineage) and starts up to two independent exactly-once flows over it:
+The runner first stages new landing files: each is read and parsed once (declared schema, rescue column, file
+metadata) for all flows that share its folder.  Each bronze flow then has up to two independent exactly-once
+streams over the staged rows:
 
 * the bronze table: fail rules (abort), cluster layout, observed rule metrics, drop rules;
 * the quarantine table: rows some bad-row predicate marks TRUE, regardless of the drop rules.
@@ -14,9 +15,11 @@ Rule outcomes of every run are written to ``<spec database>.flow_metrics``.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +36,8 @@ from strata.streaming.cdc_sink import CdcTable
 
 Hook = Callable[[DataFrame, SilverSpec], DataFrame]
 METRICS_TABLE = "flow_metrics"
+LEDGER_TABLE = "file_ledger"
+STAGING = "staging"
 
 
 class SilverLayerMissing(ValueError):
@@ -48,6 +53,10 @@ class LoadReport:
     skipped: dict = field(default_factory=dict)
 
 
+def _ident_of(text: str | None) -> str:
+    return re.sub(r"\W", "_", text or "feed")
+
+
 def lineage(df: DataFrame, metadata_column: str | None,
             extra_columns: dict[str, str] | None = None) -> DataFrame:
     """Replace the scan's file struct by ``file_name``, the file metadata struct if named, and columns of its own.
@@ -76,12 +85,31 @@ class Runner:
         self.env = env
 
     # Bronze -----------------------------------------------------------------------------------
-    def source(self, spec: BronzeSpec, stream: bool = True) -> DataFrame:
-        schema = parse_schema(spec.schema_ddl)
+    def landing(self, spec: BronzeSpec, stream: bool = True) -> DataFrame:
+        """Typed rows of a flow's landing folder, with the scan's file struct."""
         folder = self.landing_root + "/" + spec.source_path.lstrip("/")
-        typed = read_landing(self.spark, folder, spec.source_format, schema, spec.rescue_column, stream,
-                             self.max_files_per_trigger)
-        return lineage(typed, spec.metadata_column, dict(spec.lineage_columns))
+        return read_landing(self.spark, folder, spec.source_format, parse_schema(spec.schema_ddl), spec.rescue_column, stream,
+                            self.max_files_per_trigger)
+
+    def staging_table(self, spec: BronzeSpec) -> str:
+        """The staging table of a landing folder, shared by all flows that read it by the same schema."""
+        reading = (spec.source_path.strip("/"), spec.source_format, parse_schema(spec.schema_ddl).json(), spec.rescue_column)
+        return f"{_ident_of(spec.feed)}_{crc32(repr(reading).encode()):08x}"
+
+    def stage(self, specs: list[BronzeSpec]) -> None:
+        """Read and parse new landing files, each once for all tables that its rows go to."""
+        for table, spec in {self.staging_table(spec): spec for spec in specs}.items():
+            rows = self.landing(spec)
+            self.lake.create_table(STAGING, table, rows.schema, f"typed rows of {spec.source_path}")
+            flows.run_append(rows, self.lake, STAGING, table)
+
+    def source(self, spec: BronzeSpec) -> DataFrame:
+        """The stream of a flow's staged rows, with its lineage columns."""
+        reader = self.spark.readStream.schema(self.lake.read(STAGING, self.staging_table(spec)).schema)
+        if self.max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
+        rows = reader.parquet(self.lake.table_path(STAGING, self.staging_table(spec)))
+        return lineage(rows, spec.metadata_column, dict(spec.lineage_columns))
 
     def bronze_table(self, spec: BronzeSpec, source: DataFrame, rules: ex.RuleSet | None = None,
                      stream: bool = True) -> DataFrame:
@@ -96,7 +124,10 @@ class Runner:
         return ex.expect_or_drop(observed, rules)
 
     def load_bronze_flow(self, spec: BronzeSpec, report: LoadReport | None = None,
-                         rules: ex.RuleSet | None = None) -> LoadReport:
+                         rules: ex.RuleSet | None = None, staged: bool = False) -> LoadReport:
+        """Load one flow's tables; new landing files are staged first, unless they are ``staged`` already."""
+        if not staged:
+            self.stage([spec])
         report = report or LoadReport()
         rules = rules or spec.rules
         source = self.source(spec)
@@ -206,9 +237,10 @@ class Runner:
         return load_specs(self.lake, self.spec_database, group, flow_ids, self.env)
 
     def load_bronze(self, group: str | None = None, flow_ids: list[str] | None = None) -> LoadReport:
-        report = LoadReport()
-        for spec in self.specs(group, flow_ids)[0]:
-            self.load_bronze_flow(spec, report)
+        report, specs = LoadReport(), self.specs(group, flow_ids)[0]
+        self.stage(specs)
+        for spec in specs:
+            self.load_bronze_flow(spec, report, staged=True)
         self.write_metrics(report)
         return report
 
@@ -244,6 +276,30 @@ class Runner:
         rows.write.mode("append").option("path", self.lake.table_path(self.spec_database, METRICS_TABLE)) \
             .saveAsTable(f"{self.lake.database(self.spec_database)}.{METRICS_TABLE}")
 
+    def update_ledger(self, group: str | None = None) -> DataFrame:
+        """How many lines of each landed file went to each table: ``feed, file_name, table_name, lines, rows_written``.
+
+        Files that are not in the stored ledger yet are counted in the staged rows and in the tables, so a
+        repeated or interrupted run adds each file once.
+        """
+        name = f"{self.lake.database(self.spec_database)}.{LEDGER_TABLE}"
+        schema = "feed string, file_name string, table_name string, lines bigint, rows_written bigint"
+        self.lake.create_table(self.spec_database, LEDGER_TABLE, T.StructType.fromDDL(schema))
+        for spec in self.specs(group)[0]:
+            staged = self.lake.read(STAGING, self.staging_table(spec))
+            lines = staged.groupBy(F.col(FILE)["file_name"].alias("file_name")).agg(F.count("*").alias("lines"))
+            for table in (spec.table, spec.quarantine_table):
+                if not table or not self.lake.exists(spec.database, table):
+                    continue
+                known = self.spark.table(name).where(F.col("table_name") == table).select("file_name")
+                new = lines.join(known, "file_name", "left_anti")
+                written = self.lake.read(spec.database, table).groupBy("file_name").agg(F.count("*").alias("rows_written"))
+                (new.join(written, "file_name", "left")
+                 .select(F.lit(spec.feed).alias("feed"), "file_name", F.lit(table).alias("table_name"), "lines",
+                         F.coalesce("rows_written", F.lit(0).cast("long")).alias("rows_written"))
+                 .write.insertInto(name))
+        return self.spark.table(name)
+
     def metrics(self) -> DataFrame:
         """Rows passed and failed per flow, layer and rule, over all runs so far."""
         per_run = self.lake.read(self.spec_database, METRICS_TABLE).where(F.col("env") == self.env)
