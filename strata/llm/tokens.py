@@ -7,7 +7,6 @@ import os
 
 import numpy as np
 import tiktoken
-from tokenizers import Tokenizer
 
 # The split pattern that byte-level BPE vocabularies of this family were trained with.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,5 +46,8 @@ class Encoder:
             return self.encoding.encode_to_numpy(text, allowed_special="all")
         except ValueError:
             # The split pattern's engine gives up on runs of nearly a million spaces.  This one is slower, but doesn't.
+            # It is loaded only then, as every task would pay for it in memory.
+            from tokenizers import Tokenizer
+
             self.patient = self.patient or Tokenizer.from_str(self.definition)
             return np.array(self.patient.encode(text, add_special_tokens=False).ids, np.uint32)
