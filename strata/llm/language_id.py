@@ -22,7 +22,7 @@ ROUNDS = 2
 SMOOTHING = 0.5
 # Longer words are scored in parts of this many characters, so that probabilities stay within a double's range.
 PART_CHARS = 30
-CACHED_WORDS = 250_000
+CACHED_WORDS = 100_000
 START = "▁"
 CHARACTER_BITS = 21
 
