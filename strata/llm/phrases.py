@@ -45,8 +45,20 @@ def phrase_hashes(words: Words, seeds: np.ndarray, longest: int) -> list[tuple[n
 
 
 def _place(hashes: np.ndarray, summaries: int) -> tuple[np.ndarray, np.ndarray]:
-    """The summary that a phrase belongs to, and its 32-bit key there."""
-    return ((hashes >> np.uint64(32)) * np.uint64(summaries)) >> np.uint64(32), hashes & np.uint64(0xFFFFFFFF)
+    """The summary that a phrase belongs to, and its 32-bit key there; both ascend with the hash."""
+    spare = summaries.bit_length()
+    scaled = (hashes >> np.uint64(spare)) * np.uint64(summaries)
+    return scaled >> np.uint64(64 - spare), (scaled >> np.uint64(32 - spare)) & np.uint64(0xFFFFFFFF)
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending 32-bit keys as the bytes of their differences: all lowest bytes first, so that the zeros above compress."""
+    return np.diff(keys, prepend=keys.dtype.type(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    differences = np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4")
+    return np.cumsum(differences, dtype=np.uint32)
 
 
 def _counted(longest: int, summaries: int):
@@ -60,7 +72,7 @@ def _counted(longest: int, summaries: int):
         parts = [slice(bounds[k], bounds[k + 1]) for k in filled]
         keys, counts = keys.astype("<u4"), counts.astype("<u4")
         return pa.record_batch([pa.array(filled), pa.array([int(counts[p].sum()) for p in parts], pa.int64()),
-                                pa.array([keys[p].tobytes() for p in parts], pa.binary()),
+                                pa.array([pack_keys(keys[p]) for p in parts], pa.binary()),
                                 pa.array([counts[p].tobytes() for p in parts], pa.binary())], ["summary", "mass", "keys", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +121,7 @@ def _survivors(times: int, bits: int):
         summary = Summary(sum(table["mass"].to_pylist()) // times + 1)
         waiting, size = [], 0
         for keys, counts in zip(table["keys"], table["counts"]):
-            waiting.append((np.frombuffer(keys.as_buffer(), "<u4"), np.frombuffer(counts.as_buffer(), "<u4")))
+            waiting.append((unpack_keys(keys.as_buffer()), np.frombuffer(counts.as_buffer(), "<u4")))
             size += len(waiting[-1][0])
             if size >= summary.capacity:
                 summary.merge(*map(np.concatenate, zip(*waiting)))

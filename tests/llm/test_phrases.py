@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from strata.llm import queries
-from strata.llm.phrases import Summary, collocations
+from strata.llm.phrases import Summary, collocations, pack_keys, unpack_keys
 
 
 def plain_collocations(docs, times=10, longest=3, most=2000):
@@ -62,3 +62,9 @@ def test_summaries_keep_every_frequent_key_however_they_merge():
         keys, counts = np.unique(stream, return_counts=True)
         assert set(keys[counts >= times]) <= set(summary.frequent(times))
         assert summary.lost < times
+
+
+def test_packed_keys_come_back():
+    for keys in ([], [0], [2**32 - 1], [0, 1, 255, 256, 70_000, 2**31, 2**32 - 1]):
+        keys = np.array(keys, np.uint32)
+        assert unpack_keys(pack_keys(keys)).tolist() == keys.tolist()
