@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from strata.llm.rows import map_text
 from strata.llm.words import AS_IS, LETTERS, LOWER, NOT_SPACE, Words, mix, split, word_slices
 
-# A task measures every rule on its first slice of about a megabyte and on one in so many after it.
+# A task measures every rule on its first slice of about half a megabyte and on one in so many after it.
 SAMPLE_EVERY = 32
 # Sampled slices that the order rests on; older ones are forgotten, so the order follows the texts.
 SAMPLES_KEPT = 8

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _CODES = np.arange(256, dtype=np.uint8)
 LOWER = np.where((_CODES >= 65) & (_CODES <= 90), _CODES + 32, _CODES).astype(np.uint8)
@@ -89,7 +89,7 @@ def split(raw: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, fold: np
 
 
 def word_slices(column: pa.Array, word_bytes: np.ndarray, fold: np.ndarray = LOWER) -> Iterator[tuple[int, Words]]:
-    """The words of a text column in slices of about a megabyte: (first row, words); NULL has none."""
+    """The words of a text column in slices of about half a megabyte: (first row, words); NULL has none."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     if not len(column):
         return
