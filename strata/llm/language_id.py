@@ -13,7 +13,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.rows import map_text
+from strata.llm.rows import map_text, send_fewer_rows
 from strata.llm.scratch import store
 from strata.llm.words import LETTERS, word_slices
 
@@ -174,6 +174,7 @@ def train(docs: DataFrame, pieces: list[str], *, text_column: str = "text", lang
     Words are counted per language over all rows with a language; the table of distinct words then gives
     the expected use of each piece in every round.  The driver holds one number per piece and language.
     """
+    send_fewer_rows(docs)
     labelled = docs.select(F.col(language_column).cast("string").alias("language"), F.col(text_column).alias("text"))
     counted = labelled.where("language IS NOT NULL").mapInArrow(_count_parts, "language string, part string, n long")
     parts = store(counted.groupBy("language", "part").agg(F.sum("n").alias("n")), "parts")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
+from strata.llm.rows import send_fewer_rows
 from strata.llm.scratch import join_stored, store
 from strata.llm.words import NOT_SPACE, distinct_shingles, mix, word_slices
 
@@ -148,6 +149,7 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = 5, percent: int = 80,
     their ``component_id`` is NULL and they are kept.  Rows that share an id count as one document.
     Other columns are ignored.
     """
+    send_fewer_rows(docs)
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = store(docs.mapInArrow(_signatures(words, band_rows(percent)), "id long, n_shingles long, "
                                    "fingerprint binary, bands array<long>, filled boolean"), "signatures")

@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.rows import send_fewer_rows
 from strata.llm.tokens import Encoder, read_tokenizer
 
 LENGTHS = (1024, 512, 256, 128)
@@ -168,5 +169,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, *, end_id: int = 0, len
     A NULL or empty text is a document of the end id alone.  Repeated rows are packed each; a NULL id
     stays NULL.  Other columns are ignored.
     """
+    send_fewer_rows(docs)
     run = _pack_task(read_tokenizer(tokenizer_path), end_id, tuple(lengths), step_tokens)
     return docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string")).mapInArrow(run, PIECES)

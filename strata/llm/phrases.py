@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.rows import send_fewer_rows
 from strata.llm.scratch import store
 from strata.llm.words import Words, mix, word_slices
 
@@ -186,6 +187,7 @@ def frequent_phrases(docs: DataFrame, times: int, longest: int, text_column: str
        Every frequent phrase keeps its counter; the counters that stay set bits in a filter of fixed size.
     2. Phrases that pass the filter are counted by their text, and the rare ones among them dropped.
     """
+    send_fewer_rows(docs)
     texts = docs.select(F.coalesce(F.col(language_column).cast("string"), F.lit("und")).alias("language"),
                         F.col(text_column).cast("string").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
