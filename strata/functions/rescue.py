@@ -11,6 +11,8 @@ ascending, mapping to the raw text of
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,37 @@ def _raw(name: str) -> str:
     return f"__raw_{name}"
 
 
+def recover_fields(df: DataFrame, fields: list[T.StructField], rescue_column: str = "_rescued_data",
+                   where: Column | None = None) -> DataFrame:
+    """Rows of a JSON feed with ``fields`` that were declared after the rows were typed, taken from their rescued data.
+
+    The outcome is that of typing the landed lines by all fields at once: a value that fits leaves the rescue
+    column, one that doesn't stays there as raw text.  Recover a field once per row: raw text can look like the
+    JSON text of another value.  Rows for which ``where`` isn't TRUE stay as they are.
+    """
+    raw = F.from_json(F.col(rescue_column), "map<string,string>")
+    names = [f.name for f in fields]
+    due = F.lit(True) if where is None else where
+    held = select_once(df, *[F.col(f"`{c}`") for c in df.columns], F.when(due & ~F.map_contains_key(raw, CORRUPT_KEY), raw).alias("__held"))
+
+    def content(name: str) -> Column:
+        # Members that no field declared are kept as JSON text, in which strings have quotes.
+        text = F.col("__held")[name]
+        return F.when(text.startswith('"') & text.endswith('"') & (F.length(text) > 1), F.coalesce(
+            F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string")["v"], text)).otherwise(text)
+
+    found = select_once(held, *[F.col(f"`{c}`") for c in df.columns], F.col("__held"),
+                        *[content(n).alias(_raw(n)) for n in names], *[typed(content(f.name), f.dataType).alias(f"__new_{f.name}") for f in fields])
+    left = F.map_filter(F.col("__held"), lambda k, v: ~k.isin(*names))
+    misfits = F.map_filter(F.create_map(*[part for n in names for part in (
+        F.lit(n), F.when(F.col(f"__new_{n}").isNull(), F.col(_raw(n))))]), lambda k, v: v.isNotNull())
+    touched = reduce(lambda a, b: a | b, [F.col(_raw(n)).isNotNull() for n in names])
+    rescue = F.when(touched, sorted_json(F.map_concat(left, misfits))).otherwise(F.col(rescue_column))
+    kept = [rescue.alias(c) if c == rescue_column else F.col(f"`{c}`") for c in df.columns if c not in names]
+    present = [F.coalesce(F.col(n), F.col(f"__new_{n}")) if n in df.columns else F.col(f"__new_{n}") for n in names]
+    return found.select(*kept, *[p.alias(n) for p, n in zip(present, names)])
+
+
 def apply_schema(
     raw: DataFrame,
     schema: T.StructType,

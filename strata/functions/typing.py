@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+BOOLEAN_TEXT = r"^(true|false)$"
 TIMESTAMP_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)Z?$"
 
 
@@ -46,5 +47,5 @@ def typed(raw: Column, data_type: T.DataType) -> Column:
             text = F.concat(day, F.lit("T"), clock, F.lit("Z"))
         return F.when(raw.rlike(TIMESTAMP_TEXT), text.try_cast(data_type))
     if isinstance(data_type, T.BooleanType):
-        return F.lower(F.trim(raw)).try_cast(T.BooleanType())
+        return F.when(raw.rlike(BOOLEAN_TEXT), raw.try_cast(T.BooleanType()))
     return raw.try_cast(data_type)

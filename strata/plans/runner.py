@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata import session
+from strata.functions.rescue import recover_fields
 from strata.functions.typing import parse_schema
 from strata.operators import expectations as ex
 from strata.plans.specs import BronzeSpec, SilverSpec, load_specs
@@ -88,11 +89,34 @@ class Runner:
     def landing(self, spec: BronzeSpec, stream: bool = True) -> DataFrame:
         """Typed rows of a flow's landing folder, with the scan's file struct."""
         folder = self.landing_root + "/" + spec.source_path.lstrip("/")
-        return read_landing(self.spark, folder, spec.source_format, parse_schema(spec.schema_ddl), spec.rescue_column, stream,
+        return read_landing(self.spark, folder, spec.source_format, self.staged_schema(spec), spec.rescue_column, stream,
                             self.max_files_per_trigger)
 
+    def staged_schema(self, spec: BronzeSpec) -> T.StructType:
+        """The declared schema of a flow's staged rows: that of its first load, whatever was declared since."""
+        table = self.staging_table(spec)
+        if not self.lake.exists(STAGING, table):
+            return parse_schema(spec.schema_ddl)
+        return T.StructType([f for f in self.lake.read(STAGING, table).schema.fields if f.name not in (FILE, spec.rescue_column)])
+
+    def fields_declared_later(self, spec: BronzeSpec) -> list[T.StructField]:
+        """Fields that a flow declares and its staged rows lack; their values lie in the rescue column."""
+        staged = {f.name: f.dataType for f in self.staged_schema(spec).fields}
+        declared = parse_schema(spec.schema_ddl).fields
+        if changed := [f.name for f in declared if f.dataType != staged.get(f.name, f.dataType)]:
+            raise ValueError(f"flow {spec.data_flow_id}: fields {changed} were loaded with another type")
+        new = [f for f in declared if f.name not in staged]
+        if new and (spec.source_format != "json" or not spec.rescue_column):
+            raise ValueError(f"flow {spec.data_flow_id}: only JSON feeds with a rescue column can gain fields, not {[f.name for f in new]}")
+        return new
+
     def staging_table(self, spec: BronzeSpec) -> str:
-        """The staging table of a landing folder, shared by all flows that read it by the same schema."""
+        """The staging table of a landing folder, shared by all flows that first read it by the same schema."""
+        for table in (spec.table, spec.quarantine_table):
+            if table and self.lake.exists(spec.database, table):
+                staged = self.lake.properties(spec.database, table).get("strata.staged_in")
+                if staged:
+                    return staged
         reading = (spec.source_path.strip("/"), spec.source_format, parse_schema(spec.schema_ddl).json(), spec.rescue_column)
         return f"{_ident_of(spec.feed)}_{crc32(repr(reading).encode()):08x}"
 
@@ -109,6 +133,8 @@ class Runner:
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
         rows = reader.parquet(self.lake.table_path(STAGING, self.staging_table(spec)))
+        if new := self.fields_declared_later(spec):
+            rows = recover_fields(rows, new, spec.rescue_column)
         return lineage(rows, spec.metadata_column, dict(spec.lineage_columns))
 
     def bronze_table(self, spec: BronzeSpec, source: DataFrame, rules: ex.RuleSet | None = None,
@@ -123,6 +149,18 @@ class Runner:
         observed = ex.observe_rules(laid, rules, f"bronze_{spec.data_flow_id}") if stream else laid
         return ex.expect_or_drop(observed, rules)
 
+    def create_bronze(self, spec: BronzeSpec, table: str, schema: T.StructType, comment: str, cluster_by: list[str]) -> None:
+        """Create a table of a bronze flow; one that exists gains fields declared since, earlier rows included."""
+        staged = self.staging_table(spec)
+        if self.lake.exists(spec.database, table):
+            known = self.lake.fields(spec.database, table)
+            if new := [f for f in self.fields_declared_later(spec) if f.name not in known]:
+                self.lake.recover(spec.database, table, new, spec.rescue_column,
+                                  lambda rows: flows.cluster_layout(rows, cluster_by))
+        self.lake.create_table(spec.database, table, schema, comment, cluster_by)
+        if "strata.staged_in" not in self.lake.properties(spec.database, table):
+            self.lake.set_properties(spec.database, table, staged_in=staged)
+
     def load_bronze_flow(self, spec: BronzeSpec, report: LoadReport | None = None,
                          rules: ex.RuleSet | None = None, staged: bool = False) -> LoadReport:
         """Load one flow's tables; new landing files are staged first, unless they are ``staged`` already."""
@@ -136,7 +174,7 @@ class Runner:
         main_metrics = None
         if spec.table and (rules.has_target_rules() or not rules.rules):
             plan = self.bronze_table(spec, source, rules)
-            self.lake.create_table(spec.database, spec.table, plan.schema, spec.comment, list(spec.cluster_by))
+            self.create_bronze(spec, spec.table, plan.schema, spec.comment, list(spec.cluster_by))
             res = flows.run_append(plan, self.lake, spec.database, spec.table)
             report.tables.append((spec.database, spec.table))
             main_metrics = res.metrics.get(f"bronze_{spec.data_flow_id}", {})
@@ -147,9 +185,8 @@ class Runner:
                 bad = ex.observe_rules(laid, rules, f"bronze_{spec.data_flow_id}").where(rules.is_bad())
             else:
                 bad = flows.cluster_layout(ex.quarantine_rows(source, rules), list(spec.quarantine_cluster_by))
-            self.lake.create_table(spec.database, spec.quarantine_table, bad.schema,
-                                   f"rows of {spec.table or spec.feed} that a quarantine rule marks",
-                                   list(spec.quarantine_cluster_by))
+            self.create_bronze(spec, spec.quarantine_table, bad.schema,
+                               f"rows of {spec.table or spec.feed} that a quarantine rule marks", list(spec.quarantine_cluster_by))
             res = flows.run_append(bad, self.lake, spec.database, spec.quarantine_table)
             report.tables.append((spec.database, spec.quarantine_table))
             if main_metrics is None:

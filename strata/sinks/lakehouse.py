@@ -12,11 +12,17 @@ that share one session.
 
 from __future__ import annotations
 
+import json
 import re
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.rescue import recover_fields
+
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -32,6 +38,8 @@ def _sql_text(text: str) -> str:
 
 LANDED = "__landed"
 WITHDRAWN = "__withdrawn"
+FILLED = "__filled_"
+STORED_FILE = "__stored_file"
 
 
 class Lakehouse:
@@ -86,10 +94,10 @@ class Lakehouse:
         """
         self.ensure_database(database)
         name = self.name(database, table)
-        if self.exists(database, table):
+        if self.exists(database, self.stored(database, table)):
             self._widen(self.name(database, self.stored(database, table)), schema)
-            if self.stored(database, table) != table:
-                self._hide_withdrawn(database, table)
+            if self.stored(database, table) != table or self._recoveries(database, table):
+                self._store_apart(database, table)
             return name
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet"]
@@ -123,14 +131,22 @@ class Lakehouse:
         self.spark.sql(f"ALTER VIEW {self.name(view_database, view)} SET TBLPROPERTIES "
                        f"('strata.cluster_by' = {_sql_text(','.join(columns))})")
 
+    def properties(self, database: str, table: str) -> dict[str, str]:
+        """Properties of the table that holds the stored rows."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(database, self.stored(database, table))}").collect()
+        return {r.key: r.value for r in rows}
+
+    def set_properties(self, database: str, table: str, **values: str) -> None:
+        """Set ``strata.<name>`` properties of the table that holds the stored rows."""
+        pairs = ", ".join(f"'strata.{key}' = {_sql_text(value)}" for key, value in values.items())
+        self.spark.sql(f"ALTER TABLE {self.name(database, self.stored(database, table))} SET TBLPROPERTIES ({pairs})")
+
     def cluster_columns(self, database: str, table: str) -> list[str]:
         """Cluster columns recorded for a table."""
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(database, self.stored(database, table))}").collect()
-        props = {r.key: r.value for r in rows}
+        props = self.properties(database, table)
         if "strata.cluster_by" in props:
             return props["strata.cluster_by"].split(",")
         if "clusteringColumns" in props:
-            import json
             return [".".join(c) for c in json.loads(props["clusteringColumns"])]
         return []
 
@@ -142,15 +158,24 @@ class Lakehouse:
         return self.spark.read.table(self.name(database, table))
 
     def read_stream(self, database: str, table: str) -> DataFrame:
-        """Rows appended to a table, without those of withdrawn files."""
+        """Rows appended to a table, without those of withdrawn files, and with fields that were declared later."""
         rows = self.spark.readStream.table(self.name(database, self.stored(database, table)))
+        columns = rows.columns
+        if done := self._recoveries(database, table):
+            rows = rows.withColumn(STORED_FILE, F.col("_metadata.file_name"))
+            for step in done:
+                files = self.read(database, step["table"]).select(STORED_FILE, F.lit(True).alias("__earlier")).distinct()
+                rows = recover_fields(rows.join(files, STORED_FILE, "left"), T.StructType.fromJson(step["fields"]).fields,
+                                      step["rescue_column"], F.col("__earlier")).drop("__earlier")
+            rows = rows.select(columns)
         return self.without_withdrawn(rows, database, table)
 
-    # Withdrawn files --------------------------------------------------------------------------
+    # Corrections ------------------------------------------------------------------------------
     # A streamed table's files are listed in the log of its stream and can't be rewritten.  So the table goes on
-    # under another name, and its own name becomes a view without the rows of withdrawn files.
+    # under another name, and its own name becomes a view without the rows of withdrawn files.  Files whose rows
+    # gained fields are written anew to a table beside it, which the view reads in their place.
     def stored(self, database: str, table: str) -> str:
-        """The name under which a table's rows are stored: its own, until a file is withdrawn from it."""
+        """The name under which a table's rows are stored: its own, until stored rows are corrected."""
         return table + LANDED if self.exists(database, table + LANDED) else table
 
     def withdraw_file(self, database: str, table: str, file_name: str) -> None:
@@ -160,14 +185,58 @@ class Lakehouse:
         known = self.read(database, table + WITHDRAWN)
         if known.where(known.file_name == file_name).isEmpty():
             self.spark.createDataFrame([(file_name,)], "file_name string").write.insertInto(self.name(database, table + WITHDRAWN))
+        self._store_apart(database, table)
+
+    def _store_apart(self, database: str, table: str) -> None:
         if self.stored(database, table) == table:
             self.spark.sql(f"ALTER TABLE {self.name(database, table)} RENAME TO {self.name(database, table + LANDED)}")
-        self._hide_withdrawn(database, table)
+        self._show_current(database, table)
 
-    def _hide_withdrawn(self, database: str, table: str) -> None:
+    def _show_current(self, database: str, table: str) -> None:
         landed, gone = self.name(database, table + LANDED), self.name(database, table + WITHDRAWN)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(database, table)} AS "
-                       f"SELECT r.* FROM {landed} AS r LEFT ANTI JOIN {gone} AS g ON r.file_name = g.file_name")
+        rows = landed
+        if done := self._recoveries(database, table):
+            filled = done[-1]["table"]
+            again, known, columns = self.name(database, filled), self.read(database, filled).columns, self.read(database, table + LANDED).columns
+            texts = ", ".join(f"`{c}`" if c in known else f"NULL AS `{c}`" for c in columns)
+            rows = (f"(SELECT {', '.join(f'`{c}`' for c in columns)} FROM {landed} AS l "
+                    f"LEFT ANTI JOIN (SELECT DISTINCT {STORED_FILE} FROM {again}) AS f ON l._metadata.file_name = f.{STORED_FILE} "
+                    f"UNION ALL SELECT {texts} FROM {again})")
+        hidden = f" LEFT ANTI JOIN {gone} AS g ON r.file_name = g.file_name" if self.exists(database, table + WITHDRAWN) else ""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(database, table)} AS SELECT r.* FROM {rows} AS r{hidden}")
+
+    def _recoveries(self, database: str, table: str) -> list[dict]:
+        """The fields that stored rows gained, step by step, and the table of the rows written anew in each step."""
+        return json.loads(self.properties(database, table).get("strata.recovered", "[]"))
+
+    def fields(self, database: str, table: str) -> set[str]:
+        """Names of a table's columns, those of a recovery that is still to be shown included."""
+        gained = {f["name"] for step in self._recoveries(database, table) for f in step["fields"]["fields"]}
+        return gained | set(self.read(database, self.stored(database, table)).columns)
+
+    def recover(self, database: str, table: str, fields: list[T.StructField], rescue_column: str,
+                layout: Callable[[DataFrame], DataFrame]) -> None:
+        """Take values of ``fields`` that a table lacks from the rescue column of its stored rows.
+
+        Only files with such values are written anew, laid out by ``layout``.  Recording the step completes it:
+        what a run wrote that was interrupted before is never read, and :meth:`create_table` shows the new fields.
+        """
+        stored = self.read(database, self.stored(database, table)).select("*", F.col("_metadata.file_name").alias(STORED_FILE))
+        done = self._recoveries(database, table)
+        held = F.json_object_keys(rescue_column)
+        wanted = F.arrays_overlap(held, F.array(*[F.lit(f.name) for f in fields]))
+        earlier = None
+        if done:
+            earlier = self.read(database, done[-1]["table"])
+            stored = stored.join(earlier.select(STORED_FILE).distinct(), STORED_FILE, "left_anti")
+        rows = stored.join(stored.where(wanted).select(STORED_FILE).distinct(), STORED_FILE, "left_semi")
+        if earlier is not None:
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
+        filled = table + FILLED + uuid.uuid4().hex[:12]
+        (layout(recover_fields(rows, fields, rescue_column)).write
+         .option("path", self.table_path(database, filled)).saveAsTable(f"{self.database(database)}.{filled}"))
+        step = {"table": filled, "fields": T.StructType(fields).jsonValue(), "rescue_column": rescue_column}
+        self.set_properties(database, table, recovered=json.dumps([*done, step]))
 
     def without_withdrawn(self, rows: DataFrame, database: str, table: str) -> DataFrame:
         """``rows`` (with a ``file_name``) without those of files withdrawn from the table."""
